@@ -77,3 +77,47 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType, fmt: st
 def write_compressed(df: DataFrame, path: str, fmt: str, compression: str) -> None:
     """Write ``df`` as ``fmt`` (``parquet`` or ``orc``) with the chosen codec, replacing ``path``."""
     df.write.mode("overwrite").format(fmt).option("compression", compression).save(path)
+
+
+def compact_partitions(
+    df: DataFrame,
+    path: str,
+    partition_columns: Sequence[str],
+    rows_per_file: int,
+) -> None:
+    """Rewrite ``df`` into files of at most ``rows_per_file`` rows, partitioned as given.
+
+    Each row gets its ordinal inside its partition value without sending a
+    whole partition value to one task: rows are numbered within (value, read
+    task), the per-(value, task) counts are prefix-summed, and the ordinal
+    divided by ``rows_per_file`` names the row's output file. A partition value
+    of ``n`` rows therefore ends up in ``ceil(n / rows_per_file)`` files.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    keys = list(partition_columns)
+    tagged = df.withColumn("_task", F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id())
+    numbered = tagged.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy(*keys, "_task").orderBy("_seq"))
+    )
+    counts = numbered.groupBy(*keys, "_task").agg(F.max("_rn").alias("_n"))
+    offsets = counts.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum("_n").over(Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).drop("_n")
+    placed = numbered.join(offsets, [*keys, "_task"]).withColumn(
+        "_file", F.floor((F.col("_offset") + F.col("_rn") - 1) / F.lit(rows_per_file))
+    )
+    (
+        placed.repartition(*keys, "_file")
+        .drop("_task", "_seq", "_rn", "_offset", "_file")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("maxRecordsPerFile", rows_per_file)
+        .partitionBy(*keys)
+        .parquet(path)
+    )
