@@ -9,6 +9,8 @@ including the day an order moved away from.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,30 +24,57 @@ from curate.sinks.tables import replace_partitions, rows_of_days
 MERGED_SILVER_COLUMNS = (*SILVER_COLUMNS, "change_seq")
 
 
-def upsert_silver(spark: SparkSession, silver_table: str, batch: DataFrame) -> list[str]:
-    """Merge a cleansed batch (one row per order, with ``change_seq``) into the silver table.
+def upsert_latest(
+    spark: SparkSession,
+    table: str,
+    batch: DataFrame,
+    keys: Sequence[str],
+    version_columns: Sequence[str],
+    partition_column: str = "order_date",
+) -> list[str]:
+    """Merge ``batch`` (at most one row per key) into a partitioned table, newest version winning.
 
-    A batch row replaces the stored row of its order when its ``change_seq`` is
-    greater, or is inserted when the order is new. Returns the touched days:
-    the old and new ``order_date`` of every replaced or inserted order.
+    A batch row replaces the stored row of its key when its version (the
+    ``version_columns`` compared in order) is greater, or is inserted when the
+    key is new; replaying a batch changes nothing. Only partitions that gain,
+    lose or change rows are rewritten. Returns those partition values.
     """
-    current = spark.table(silver_table)
-    stored = current.select("order_id", F.col("change_seq").alias("_old_seq"), F.col("order_date").alias("_old_day"))
-    winners = batch.select(*MERGED_SILVER_COLUMNS).join(stored, "order_id", "left").where(
-        F.col("_old_seq").isNull() | (F.col("change_seq") > F.col("_old_seq"))
+    columns = spark.table(table).columns
+    current = spark.table(table)
+    version = F.struct(*[F.col(c) for c in version_columns])
+    stored = current.select(
+        *[F.col(k).alias(f"_old_{k}") for k in keys],
+        version.alias("_old_version"),
+        F.col(partition_column).alias("_old_part"),
+    )
+    same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys])
+    winners = (
+        batch.select(*columns)
+        .join(stored, same_key, "left")
+        .where(F.col("_old_version").isNull() | (version > F.col("_old_version")))
     )
-    days_df = winners.select(F.col("order_date").alias("day")).union(
-        winners.where(F.col("_old_day").isNotNull()).select(F.col("_old_day").alias("day"))
+    parts = winners.select(F.col(partition_column).alias("p")).union(
+        winners.where(F.col("_old_part").isNotNull()).select(F.col("_old_part").alias("p"))
     ).distinct()
-    touched = [r[0] for r in days_df.collect()]
+    touched = [r[0] for r in parts.collect()]
     if not touched:
         return []
-    kept = rows_of_days(current, touched).join(winners.select("order_id"), "order_id", "left_anti")
-    new_content = kept.select(*MERGED_SILVER_COLUMNS).unionByName(winners.select(*MERGED_SILVER_COLUMNS))
-    replace_partitions(spark, silver_table, new_content, touched)
+    replaced = winners.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
+    kept = rows_of_days(current, touched, partition_column).join(replaced, same_key, "left_anti")
+    new_content = kept.select(*columns).unionByName(winners.select(*columns))
+    replace_partitions(spark, table, new_content, touched, partition_column)
     return touched
 
 
+def upsert_silver(spark: SparkSession, silver_table: str, batch: DataFrame) -> list[str]:
+    """Merge a cleansed batch (one row per order, with ``change_seq``) into the silver table.
+
+    Returns the touched days: the old and new ``order_date`` of every replaced
+    or inserted order.
+    """
+    return upsert_latest(spark, silver_table, batch.select(*MERGED_SILVER_COLUMNS), ["order_id"], ["change_seq"])
+
+
 def refresh_gold_days(spark: SparkSession, gold_table: str, silver_table: str, days: list[str]) -> None:
     """Recompute gold daily revenue for ``days`` from silver; emptied days lose their row."""
     fresh = daily_revenue(rows_of_days(spark.table(silver_table), days))
