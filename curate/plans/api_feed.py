@@ -239,3 +239,12 @@ SELECT order_id, updated_at, customer_id, {time_text_sql('order_ts_text')} AS or
        max(updated_at) OVER () AS new_cursor
 FROM k
 """
+
+
+# Every record (no saved cursor), one per (order_id, updated_at), the latest page winning.
+API_RECORDS_LATEST_SQL = f"""
+WITH {API_RECORDS_CTE.strip()},
+k AS (SELECT * FROM api_records
+      QUALIFY row_number() OVER (PARTITION BY order_id, updated_at ORDER BY page_id DESC, record_no DESC) = 1)
+SELECT order_id, updated_at, customer_id, {time_text_sql('order_ts_text')} AS order_ts, amount, status, page_id FROM k
+"""

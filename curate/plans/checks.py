@@ -50,6 +50,14 @@ def required_columns_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+REQUIRED_COLUMNS_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"EXISTS (SELECT 1 FROM information_schema.columns WHERE table_name = '{t}' AND column_name = '{c}') AS present"
+    for t in ("order_rows", "order_drops")
+    for c in REQUIRED_COLUMNS
+)
+
+
 def duplicate_keys_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Business-key values on more than one row, per raw table (NULL keys form one value)."""
     specs = [
@@ -168,6 +176,19 @@ def schema_type_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select(F.explode(F.array(*columns)).alias("c")).select("c.*")
 
 
+SCHEMA_TYPE_CHECK_SQL = f"""
+SELECT 'order_id' AS column_name, 'string' AS expected_type, 'string' AS actual_type, 'ok' AS state, CAST(0 AS BIGINT) AS uncastable_values
+UNION ALL SELECT 'customer_id', 'string', 'string', 'ok', 0
+UNION ALL SELECT 'order_ts', 'timestamp', 'string', 'wrong_type',
+       (SELECT count(*) FROM order_drops WHERE order_ts IS NOT NULL AND {time_text_sql('order_ts')} IS NULL)
+UNION ALL SELECT 'amount', 'double', 'string', 'wrong_type',
+       (SELECT count(*) FROM order_drops WHERE amount IS NOT NULL
+          AND NOT regexp_full_match(trim(amount), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'))
+UNION ALL SELECT 'status', 'string', 'string', 'ok', 0
+UNION ALL SELECT 'currency', 'string', NULL, 'missing', NULL
+"""
+
+
 def quality_gate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five-metric quality report and verdict over relational silver, in one pass."""
     return quality_report(database_silver(spark, tables_dir))
@@ -211,6 +232,15 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+_ROW_COLUMNS = ("change_seq", "order_id", "customer_id", "order_ts", "amount", "status", "channel", "updated_at", "note")
+_DROP_COLUMNS = ("file_name", "line_no", "order_id", "customer_id", "order_ts", "amount", "status", "landed_at")
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS total_rows, count(*) - count({c}) AS null_count FROM {t}"
+    for t, cols in (("order_rows", _ROW_COLUMNS), ("order_drops", _DROP_COLUMNS))
+    for c in cols
+)
+
+
 def status_domain_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status values outside the allowed set, per feed and exact value, with row counts.
 

@@ -11,7 +11,9 @@ from curate.functions.numbers import parse_decimal_text, round_cents
 from curate.functions.times import parse_time_text, utc_day_text
 from curate.operators.cleanse import (
     SILVER_COLUMNS,
+    database_newest_first,
     drop_null_keys,
+    latest_per_key,
     stamp_lineage,
     standardize_columns,
 )
@@ -82,13 +84,13 @@ SELECT change_seq, {utc_day_sql('order_ts')} AS order_date FROM order_rows WHERE
 
 
 def order_key_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One stored row per distinct ``order_id`` (NULL is one key), which row is unspecified.
+    """One stored row per distinct ``order_id`` (NULL and the empty string are keys too).
 
-    Planned as a hash aggregate keeping any row per key: each map task keeps one
-    row per key before the shuffle.
+    Any row of a key may survive; this keeps its latest stored version, so the
+    answer is repeatable. Planned with a per-task top-1 before the shuffle.
     """
     rows = order_rows(spark, tables_dir)
-    return rows.dropDuplicates(["order_id"])
+    return latest_per_key(rows, "order_id", database_newest_first())
 
 
 def silver_orders_cleanse(

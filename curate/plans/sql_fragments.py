@@ -111,3 +111,9 @@ api_silver AS (
     QUALIFY row_number() OVER (PARTITION BY order_id
                                ORDER BY updated_at DESC NULLS LAST, page_id DESC, record_no DESC) = 1
 )"""
+
+# Daily revenue over the file-drop silver.
+FILE_GOLD_SQL = f"""
+WITH {FILE_SILVER_CTE.strip()}
+SELECT order_date, {exact_sum_sql('amount')} AS daily_revenue FROM file_silver GROUP BY order_date
+"""

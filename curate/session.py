@@ -17,14 +17,20 @@ def work_root(spark: SparkSession) -> str:
     job on a cluster never writes to a machine-local temporary directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if context is not None and context.getCheckpointDir():
+        return context.getCheckpointDir().rstrip("/")
+    master = context.master if context is not None else spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running curate jobs")
     root = tempfile.mkdtemp(prefix="curate-work-")
-    spark.sparkContext.setCheckpointDir(root)
+    if context is not None:
+        context.setCheckpointDir(root)
     spark.conf.set("spark.checkpoint.dir", root)
     return root
 
