@@ -25,27 +25,24 @@ def is_time_text(text: Column) -> Column:
     return text.rlike(TIME_TEXT_PATTERN)
 
 
+# Strict parse of the canonical form: day, optional time and fraction, then an offset.
+_CANONICAL_PATTERN = "yyyy-MM-dd[ HH:mm:ss[.SSSSSSSSS]]XXX"
+
+
 def parse_time_text(text: Column) -> Column:
     """Parse raw order-time text to a timestamp instant; unparseable text gives NULL.
 
-    The text is rewritten to one canonical form with an explicit offset, so the
-    strict parser decides validity and the session time zone plays no part.
+    One regular-expression test decides the shape. The text is then made
+    canonical with cheap string operations (a ``T`` separator becomes a space
+    and text without an offset gets ``Z``), and a single strict parse with an
+    explicit offset decides validity, so the session time zone plays no part.
     """
-    day = F.regexp_extract(text, TIME_TEXT_PATTERN, 1)
-    clock = F.regexp_extract(text, TIME_TEXT_PATTERN, 2)
-    fraction = F.regexp_extract(text, TIME_TEXT_PATTERN, 3)
-    offset = F.regexp_extract(text, TIME_TEXT_PATTERN, 4)
-    micros = F.rpad(F.substring(F.regexp_replace(fraction, r"^\.", ""), 1, 6), 6, "0")
-    canonical = F.concat(
-        day,
-        F.lit(" "),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-        F.lit("."),
-        micros,
-        F.when((offset == "") | (offset == "Z"), F.lit("+00:00")).otherwise(offset),
-    )
-    parsed = F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
-    return F.when(is_time_text(text), parsed)
+    has_clock = F.length(text) > 10
+    spaced = F.when(has_clock, F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 64))).otherwise(text)
+    sign = F.substring(text, -6, 1)
+    has_offset = has_clock & (text.endswith("Z") | (sign == "+") | ((sign == "-") & (F.length(text) > 19)))
+    canonical = F.when(has_offset, spaced).otherwise(F.concat(spaced, F.lit("Z")))
+    return F.when(is_time_text(text), F.try_to_timestamp(canonical, F.lit(_CANONICAL_PATTERN)))
 
 
 def utc_date(ts: Column) -> Column:

@@ -257,10 +257,13 @@ def orphan_customer_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_customer = silver.groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
         exact_sum(F.col("amount")).alias("revenue"),
-        F.min("order_date").alias("first_order_date"),
+        F.min(F.unix_date(F.to_date("order_date"))).alias("_first_day"),
     )
     known = feeds.customer_master(spark, tables_dir).select("customer_id")
-    return per_customer.join(known, "customer_id", "left_anti")
+    return per_customer.join(known, "customer_id", "left_anti").select(
+        "customer_id", "orders", "revenue",
+        F.date_format(F.date_from_unix_date("_first_day"), "yyyy-MM-dd").alias("first_order_date"),
+    )
 
 
 ORPHAN_CUSTOMER_ORDERS_SQL = f"""
@@ -279,7 +282,8 @@ def cross_source_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders held by two or more feed silvers whose amounts or order days disagree.
 
     The three silvers are stacked and pivoted per ``order_id`` with one
-    aggregation, so no join between the feeds is needed.
+    aggregation, so no join between the feeds is needed; days travel as day
+    numbers so the aggregation stays hash-based.
     """
     ts = run_timestamp()
     tagged = reduce(
@@ -290,17 +294,20 @@ def cross_source_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         ],
     )
 
-    def pick(tag: str, column: str) -> Column:
-        return F.max_by(F.col(column), F.when(F.col("feed") == tag, F.lit(1))).alias(f"{tag}_{column.split('_')[-1]}")
+    def pick(tag: str, value: Column, name: str) -> Column:
+        return F.max(F.when(F.col("feed") == tag, value)).alias(name)
 
+    day_no = F.unix_date(F.to_date("order_date"))
     per_order = tagged.groupBy("order_id").agg(
         F.count(F.lit(1)).cast("int").alias("feeds"),
-        F.count_if(F.col("feed") == "rdbms").alias("_has_rdbms"),
-        F.count_if(F.col("feed") == "api").alias("_has_api"),
-        F.count_if(F.col("feed") == "file").alias("_has_file"),
-        pick("rdbms", "amount"), pick("api", "amount"), pick("file", "amount"),
-        pick("rdbms", "order_date"), pick("api", "order_date"), pick("file", "order_date"),
+        *[F.count_if(F.col("feed") == tag).alias(f"_has_{tag}") for tag in ("rdbms", "api", "file")],
+        *[pick(tag, F.col("amount"), f"{tag}_amount") for tag in ("rdbms", "api", "file")],
+        *[pick(tag, day_no, f"_{tag}_day") for tag in ("rdbms", "api", "file")],
     ).where(F.col("feeds") >= 2)
+    per_order = per_order.withColumns(
+        {f"{tag}_date": F.date_format(F.date_from_unix_date(F.col(f"_{tag}_day")), "yyyy-MM-dd")
+         for tag in ("rdbms", "api", "file")}
+    )
     conflict = F.lit(False)
     for x, y in (("rdbms", "api"), ("rdbms", "file"), ("api", "file")):
         both = (F.col(f"_has_{x}") > 0) & (F.col(f"_has_{y}") > 0)

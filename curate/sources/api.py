@@ -98,16 +98,33 @@ def exploded_records(pages: DataFrame) -> DataFrame:
 
     Output: ``page_id, record_no, schema_version, rec`` plus the page columns
     ``connector, endpoint, fetched_at``. A page landed twice yields its records twice.
+
+    Each body is parsed once. Error pages and malformed bodies decode to a NULL
+    array; the outer explode turns those into one placeholder row without a
+    position, which the final filter drops. A plain explode would make Spark
+    infer a ``size(data) > 0`` filter and push it below the projection, parsing
+    every body a second and third time.
     """
-    good = classify_pages(pages).where(F.col("page_state") == "good")
-    return good.select(
+    decoded = pages.select(
         "page_id",
         "connector",
         "endpoint",
         "fetched_at",
-        F.col("_body.schema_version").try_cast("int").alias("schema_version"),
-        F.posexplode(F.col("_body.data")).alias("_pos", "rec"),
-    ).withColumn("record_no", (F.col("_pos") + 1).cast("int")).drop("_pos")
+        F.when(F.col("http_status") == 200, decode_body(F.col("body"))).alias("_body"),
+    )
+    return (
+        decoded.select(
+            "page_id",
+            "connector",
+            "endpoint",
+            "fetched_at",
+            F.col("_body.schema_version").try_cast("int").alias("schema_version"),
+            F.posexplode_outer(F.col("_body.data")).alias("_pos", "rec"),
+        )
+        .where(F.col("_pos").isNotNull())
+        .withColumn("record_no", (F.col("_pos") + 1).cast("int"))
+        .drop("_pos")
+    )
 
 
 API_RECORD_COLUMNS = (
@@ -181,14 +198,16 @@ def record_field_names(pages: DataFrame) -> DataFrame:
     """One row per record of a good page: ``page_id, record_no, schema_version, fields``.
 
     ``fields`` lists the record object's top-level keys, including keys whose
-    value is null.
+    value is null. Each body is parsed once (see :func:`exploded_records`).
     """
-    good = classify_pages(pages).where(F.col("page_state") == "good")
-    raw = good.select(
-        "page_id",
-        F.col("_body.schema_version").try_cast("int").alias("schema_version"),
-        F.posexplode(F.from_json(F.col("body"), RAW_BODY_SCHEMA)["data"]).alias("_pos", "rec_text"),
+    decoded = pages.select(
+        "page_id", F.when(F.col("http_status") == 200, F.from_json(F.col("body"), RAW_BODY_SCHEMA)).alias("_raw")
     )
+    raw = decoded.select(
+        "page_id",
+        F.col("_raw.schema_version").try_cast("int").alias("schema_version"),
+        F.posexplode_outer(F.col("_raw.data")).alias("_pos", "rec_text"),
+    ).where(F.col("_pos").isNotNull())
     return raw.select(
         "page_id",
         (F.col("_pos") + 1).cast("int").alias("record_no"),
