@@ -71,15 +71,18 @@ def status_rule_lookup(statuses: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def apply_status_rules(orders: DataFrame, rules: DataFrame) -> DataFrame:
+def apply_status_rules(orders: DataFrame, rules: DataFrame, statuses: DataFrame | None = None) -> DataFrame:
     """Add ``status_group`` and ``counts_as_revenue`` to every order from ordered status rules.
 
     The lookup holds one row per distinct status value; adaptive execution
     broadcasts it once its actual size is known, so the orders are not
-    shuffled for this join.
+    shuffled for this join. ``statuses`` may name a cheaper source of the
+    status values (any superset, such as the raw column), so that a derived
+    ``orders`` is not computed twice.
     """
-    lookup = status_rule_lookup(orders.select("status"), rules)
-    joined = orders.join(lookup, orders["status"].eqNullSafe(lookup["status"]), "left").drop(lookup["status"])
+    lookup = status_rule_lookup((statuses if statuses is not None else orders).select("status"), rules)
+    lookup = lookup.withColumnRenamed("status", "_rule_status")
+    joined = orders.join(lookup, F.col("status").eqNullSafe(F.col("_rule_status")), "left").drop("_rule_status")
     return joined.withColumns(
         {
             "status_group": F.coalesce(F.col("status_group"), F.lit("unknown")),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curate.functions.numbers import exact_sum, parse_decimal_text
@@ -54,8 +54,9 @@ FROM silver s LEFT JOIN customer_master c ON s.customer_id = c.customer_id
 
 def status_rules_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status group and revenue flag of each silver order from the ordered status rules."""
-    silver = database_silver(spark, tables_dir).select("order_id", "status")
-    return apply_status_rules(silver, feeds.status_rules(spark, tables_dir)).select(
+    rows = feeds.order_rows(spark, tables_dir)
+    silver = database_silver(spark, tables_dir, rows=rows).select("order_id", "status")
+    return apply_status_rules(silver, feeds.status_rules(spark, tables_dir), statuses=rows).select(
         "order_id", "status", "status_group", "counts_as_revenue"
     )
 
@@ -457,25 +458,31 @@ def connected_ids(spark: SparkSession, links: DataFrame, max_rounds: int = 100)
 
     Alternating min-label propagation over the bipartite id-email graph: each
     round an e-mail takes the least label of its ids, then each id the least
-    label of its e-mails. Rounds stop when no label changes; every round is
-    written to the shared work folder so lineage stays short. Exceeding
-    ``max_rounds`` raises rather than returning a partial answer.
+    label of its e-mails. The links are written once to the shared work folder
+    and every round's labels are written there too, so lineage stays one round
+    long; the number of changed labels is observed during that write. Rounds
+    stop when no label changes. Exceeding ``max_rounds`` raises rather than
+    returning a partial answer.
     """
-    links = links.select("customer_id", "email")
-    labels = links.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
     base = scratch_path(spark, "identity-rounds")
+    links.select("customer_id", "email").write.mode("overwrite").parquet(f"{base}/links")
+    links = spark.read.parquet(f"{base}/links")
+    labels = links.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
     for round_no in range(max_rounds):
         email_label = links.join(labels, "customer_id").groupBy("email").agg(F.min("label").alias("email_label"))
         proposed = links.join(email_label, "email").groupBy("customer_id").agg(F.min("email_label").alias("proposed"))
         updated = labels.join(proposed, "customer_id", "left").select(
-            "customer_id", F.least("label", F.coalesce("proposed", "label")).alias("label"), F.col("label").alias("_old")
+            "customer_id",
+            F.least("label", F.coalesce("proposed", "label")).alias("label"),
+            (F.col("proposed") < F.col("label")).alias("_changed"),
         )
+        progress = Observation(f"identity-round-{round_no}")
         path = f"{base}/round-{round_no}"
-        updated.write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
-        changed = stored.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = stored.drop("_old")
-        if changed == 0:
+        updated.observe(progress, F.count_if("_changed").alias("changed")).drop("_changed").write.mode(
+            "overwrite"
+        ).parquet(path)
+        labels = spark.read.parquet(path)
+        if progress.get["changed"] == 0:
             return labels
     raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curate.functions.times import parse_time_text, utc_day_text
+from curate.operators.ordering import last_value_before
 from curate.plans import feeds
 from curate.plans.sql_fragments import API_RECORDS_CTE, GOOD_BODY_SQL, time_text_sql, utc_day_sql
 from curate.session import run_timestamp, scratch_path
@@ -123,26 +124,32 @@ FROM k JOIN v ON k.schema_version IS NOT DISTINCT FROM v.schema_version GROUP BY
 """
 
 
+# Pages per bucket when walking a connector's cursor chain in parallel.
+CURSOR_BUCKET_PAGES = 4096
+
+
 def api_cursor_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages whose request cursor is not the next cursor of the connector's previous good page.
 
     Each connector is walked in ``page_id`` order; a good page's non-NULL
-    ``next_cursor`` becomes the expected cursor of the pages after it.
+    ``next_cursor`` becomes the expected cursor of the pages after it. The walk
+    is split into page-id buckets, so one busy connector is not a single task.
     """
-    pages = classify_pages(feeds.api_pages(spark, tables_dir))
-    offered = F.when(F.col("page_state") == "good", F.col("_body.next_cursor"))
-    walk = Window.partitionBy("connector").orderBy("page_id")
-    earlier = walk.rowsBetween(Window.unboundedPreceding, -1)
-    marked = pages.select(
+    pages = classify_pages(feeds.api_pages(spark, tables_dir)).select(
         "page_id",
         "connector",
         "request_cursor",
-        F.last(offered, ignorenulls=True).over(earlier).alias("expected_cursor"),
-        F.row_number().over(walk).alias("_position"),
+        F.when(F.col("page_state") == "good", F.col("_body.next_cursor")).alias("_offered"),
+    )
+    walked = last_value_before(
+        pages, ["connector"], F.col("page_id"), F.col("_offered"), "expected_cursor", CURSOR_BUCKET_PAGES
+    )
+    firsts = pages.groupBy("connector").agg(F.min("page_id").alias("_first_page"))
+    return (
+        walked.join(firsts, "connector")
+        .where((F.col("page_id") > F.col("_first_page")) & ~F.col("request_cursor").eqNullSafe(F.col("expected_cursor")))
+        .select("page_id", "connector", "request_cursor", "expected_cursor")
     )
-    return marked.where(
-        (F.col("_position") > 1) & ~F.col("request_cursor").eqNullSafe(F.col("expected_cursor"))
-    ).select("page_id", "connector", "request_cursor", "expected_cursor")
 
 
 API_CURSOR_GAPS_SQL = f"""

@@ -208,3 +208,18 @@ def test_snapshot_store_resolves_latest_commit(spark):
     assert store.current() == first
     store.commit(second)
     assert spark.read.parquet(store.current_path("t")).count() == 5
+
+
+def test_last_value_before_matches_brute_force(spark):
+    import random
+
+    from curate.operators.ordering import last_value_before
+
+    rnd = random.Random(11)
+    rows = [(rnd.choice("ab"), i, rnd.choice([None, None, f"v{i}"])) for i in range(1, 400)]
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "p string, k bigint, v string")
+    got = {(r.p, r.k): r.out for r in last_value_before(df, ["p"], F.col("k"), F.col("v"), "out", 16).collect()}
+    for p, k, _ in rows:
+        earlier = sorted((k2, v) for p2, k2, v in rows if p2 == p and k2 < k and v is not None)
+        assert got[(p, k)] == (earlier[-1][1] if earlier else None)
