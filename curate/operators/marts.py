@@ -6,10 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from curate.functions.numbers import exact_sum
 
 
+# Gold daily revenue as stored: one row per order day.
+GOLD_SCHEMA = StructType([StructField("order_date", StringType()), StructField("daily_revenue", DoubleType())])
+
+
 def daily_revenue(silver: DataFrame) -> DataFrame:
     """``order_date, daily_revenue``: exact sum of amounts per order day.
 

@@ -12,16 +12,14 @@ import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curate.operators.cleanse import (
-    SILVER_COLUMNS,
     SILVER_SCHEMA,
     api_newest_first,
     database_newest_first,
     file_newest_first,
 )
-from curate.operators.marts import daily_revenue
+from curate.operators.marts import GOLD_SCHEMA, daily_revenue
 from curate.plans.batch import BatchOutcome, run_batch, stage_silver
 from curate.plans.feeds import api_pages, database_silver, order_drops, order_rows
 from curate.plans.sql_fragments import (
@@ -35,8 +33,6 @@ from curate.session import run_timestamp, scratch_path
 from curate.sinks.files import read_partitioned, write_partitioned_parquet
 from curate.sources.api import api_raw_orders
 
-GOLD_SCHEMA = "order_date string, daily_revenue double"
-
 
 @dataclass(frozen=True)
 class ZonePaths:
@@ -145,13 +141,7 @@ def daily_revenue_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "gold-daily-revenue")
     gold = daily_revenue(database_silver(spark, tables_dir))
     write_partitioned_parquet(gold, path, "order_date")
-    return read_partitioned(spark, path, _gold_schema())
-
-
-def _gold_schema():
-    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
-
-    return StructType([StructField("order_date", StringType()), StructField("daily_revenue", DoubleType())])
+    return read_partitioned(spark, path, GOLD_SCHEMA)
 
 
 DAILY_REVENUE_GOLD_SQL = f"WITH {DATABASE_SILVER_CTE.strip()},{DATABASE_GOLD_CTE.strip()} SELECT * FROM gold"

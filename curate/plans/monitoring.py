@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from curate.functions.numbers import exact_sum, is_decimal_text
 from curate.functions.times import parse_time_text, utc_day_text
 from curate.operators.cleanse import SILVER_COLUMNS, SILVER_SCHEMA
-from curate.operators.marts import daily_revenue
+from curate.operators.marts import GOLD_SCHEMA, daily_revenue
 from curate.operators.quality import quality_report
 from curate.operators.rules import RowRule, split_by_rules
 from curate.plans import feeds
@@ -169,16 +169,10 @@ def read_zones(spark: SparkSession, store: SnapshotStore) -> tuple[DataFrame, Da
     """Silver and gold of the latest committed version, always from the same run."""
     version = store.current()
     silver = read_partitioned(spark, store.version_path(version, "silver"), SILVER_SCHEMA)
-    gold = read_partitioned(spark, store.version_path(version, "gold"), _gold_schema())
+    gold = read_partitioned(spark, store.version_path(version, "gold"), GOLD_SCHEMA)
     return silver, gold, version
 
 
-def _gold_schema():
-    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
-
-    return StructType([StructField("order_date", StringType()), StructField("daily_revenue", DoubleType())])
-
-
 def consistent_zone_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver and gold published as one version and read back as a pair, day by day.
 
