@@ -223,3 +223,14 @@ def test_last_value_before_matches_brute_force(spark):
     for p, k, _ in rows:
         earlier = sorted((k2, v) for p2, k2, v in rows if p2 == p and k2 < k and v is not None)
         assert got[(p, k)] == (earlier[-1][1] if earlier else None)
+
+
+def test_null_partition_values_are_replaced_and_dropped(spark):
+    from curate.sinks.tables import replace_partitions
+
+    table = f"t_nulls_{uuid.uuid4().hex[:8]}"
+    create_partitioned_table(spark.createDataFrame([(1, "a"), (2, None), (3, None)], "x int, d string"), table, "d")
+    replace_partitions(spark, table, spark.createDataFrame([(4, None)], "x int, d string"), [None, "a"], "d")
+    assert sorted((r.x, r.d) for r in spark.table(table).collect()) == [(4, None)]
+    replace_partitions(spark, table, spark.createDataFrame([], "x int, d string"), [None], "d")
+    assert spark.table(table).count() == 0
