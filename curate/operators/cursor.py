@@ -13,7 +13,6 @@ import datetime as _dt
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 class CursorLog:
@@ -23,16 +22,15 @@ class CursorLog:
         self.spark = spark
         self.path = path
         self.kind = kind
+        self.schema = f"cursor {kind}, saved_at timestamp"
+        spark.createDataFrame([], self.schema).write.mode("append").parquet(path)
 
     def saved(self, default=None):
         """The saved cursor, or ``default`` when nothing has been saved yet."""
-        try:
-            value = self.spark.read.parquet(self.path).agg(F.max("cursor")).first()[0]
-        except AnalysisException:
-            return default
+        value = self.spark.read.schema(self.schema).parquet(self.path).agg(F.max("cursor")).first()[0]
         return default if value is None else value
 
     def save(self, value) -> None:
         """Append ``value`` as the new saved cursor."""
         row = [(value, _dt.datetime.now(_dt.timezone.utc))]
-        self.spark.createDataFrame(row, f"cursor {self.kind}, saved_at timestamp").write.mode("append").parquet(self.path)
+        self.spark.createDataFrame(row, self.schema).write.mode("append").parquet(self.path)

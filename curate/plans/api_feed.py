@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curate.functions.times import parse_time_text, utc_day_text
+from curate.operators.cursor import CursorLog
 from curate.operators.ordering import last_value_before
 from curate.plans import feeds
 from curate.plans.sql_fragments import API_RECORDS_CTE, GOOD_BODY_SQL, time_text_sql, utc_day_sql
@@ -209,8 +210,8 @@ def load_api_increment(
     interrupted before the cursor is saved is simply redone: nothing is lost
     and nothing is written twice. Returns the landed records.
     """
-    saved = _saved_cursor(spark, cursor_log)
-    cursor = saved if saved is not None else initial_cursor
+    cursors = CursorLog(spark, cursor_log, "timestamp")
+    cursor = cursors.saved(initial_cursor)
     batch = api_increment(pages, cursor)
     start = cursor.isoformat() if cursor else "beginning"
     batch.withColumn("from_cursor", F.lit(start)).write.mode("overwrite").option(
@@ -219,17 +220,10 @@ def load_api_increment(
     landed = spark.read.parquet(target).where(F.col("from_cursor") == start).drop("from_cursor")
     new_cursor = landed.agg(F.max("updated_at")).first()[0]
     if new_cursor is not None:
-        spark.createDataFrame([(new_cursor,)], "cursor timestamp").write.mode("append").parquet(cursor_log)
+        cursors.save(new_cursor)
     return landed
 
 
-def _saved_cursor(spark: SparkSession, cursor_log: str):
-    try:
-        return spark.read.parquet(cursor_log).agg(F.max("cursor")).first()[0]
-    except Exception:
-        return None
-
-
 def api_pages_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """API records newer than the saved cursor, deduplicated, with the advanced cursor."""
     root = scratch_path(spark, "api-incremental")

@@ -15,7 +15,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 COMMIT_SCHEMA = "version string, committed_at timestamp, info string"
 
@@ -27,6 +26,7 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = f"{self.root}/_commits"
+        spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(self.log)
 
     def new_version(self) -> str:
         """A fresh version name; its folder is ``version_path(name)``."""
@@ -44,10 +44,7 @@ class SnapshotStore:
 
     def current(self) -> str | None:
         """The latest committed version, or None before the first commit."""
-        try:
-            commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log)
-        except AnalysisException:
-            return None
+        commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log)
         latest = commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).limit(1).collect()
         return latest[0]["version"] if latest else None
 
