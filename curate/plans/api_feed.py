@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -72,17 +73,42 @@ def api_error_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A page repeats an earlier one when endpoint, request cursor and body are
     equal (NULL cursors equal). Bodies are compared through their SHA-256
-    digest, so the shuffle carries 32 bytes per page instead of the body.
+    digest, so the shuffle carries 32 bytes per page instead of the body. The
+    first page of each request group is found with two partial aggregations
+    (per group and day, then per group), so a request repeated millions of
+    times is never gathered into one task.
     """
-    pages = classify_pages(feeds.api_pages(spark, tables_dir))
-    same_request = Window.partitionBy("endpoint", "request_cursor", F.sha2(F.col("body"), 256))
-    marked = pages.withColumn("_first_page", F.min("page_id").over(same_request))
-    return marked.groupBy("endpoint", utc_day_text(F.col("fetched_at")).alias("fetch_date")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("pages"),
-        F.count_if(F.col("page_state") == "error").cast("bigint").alias("error_pages"),
-        F.count_if(F.col("page_state") == "malformed").cast("bigint").alias("malformed_pages"),
-        F.count_if(F.col("page_id") > F.col("_first_page")).cast("bigint").alias("repeated_pages"),
-        F.coalesce(F.sum(F.when(F.col("page_state") == "good", F.size("_body.data"))), F.lit(0)).cast("bigint").alias("records"),
+    pages = classify_pages(feeds.api_pages(spark, tables_dir)).select(
+        "page_id",
+        "endpoint",
+        "request_cursor",
+        F.sha2(F.col("body"), 256).alias("_digest"),
+        utc_day_text(F.col("fetched_at")).alias("fetch_date"),
+        "page_state",
+        F.when(F.col("page_state") == "good", F.size("_body.data")).alias("_records"),
+    )
+    request = ["endpoint", "request_cursor", "_digest"]
+    per_day = pages.groupBy(*request, "fetch_date").agg(
+        F.count(F.lit(1)).alias("_pages"),
+        F.min("page_id").alias("_day_first"),
+        F.count_if(F.col("page_state") == "error").alias("_errors"),
+        F.count_if(F.col("page_state") == "malformed").alias("_malformed"),
+        F.sum("_records").alias("_records"),
+    )
+    first_page = per_day.groupBy(*request).agg(F.min("_day_first").alias("_first")).select(
+        *[F.col(c).alias(f"_g{c}") for c in request], "_first"
+    )
+    same_request = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_g{c}")) for c in request])
+    joined = per_day.join(first_page, same_request).select(
+        "endpoint", "fetch_date", "_pages", "_errors", "_malformed", "_records",
+        (F.col("_pages") - (F.col("_day_first") == F.col("_first")).cast("int")).alias("_repeated"),
+    )
+    return joined.groupBy("endpoint", "fetch_date").agg(
+        F.sum("_pages").cast("bigint").alias("pages"),
+        F.sum("_errors").cast("bigint").alias("error_pages"),
+        F.sum("_malformed").cast("bigint").alias("malformed_pages"),
+        F.sum("_repeated").cast("bigint").alias("repeated_pages"),
+        F.coalesce(F.sum("_records"), F.lit(0)).cast("bigint").alias("records"),
     )
 
 
