@@ -20,6 +20,7 @@ from curate.operators.cleanse import (
     file_newest_first,
 )
 from curate.operators.marts import GOLD_SCHEMA, daily_revenue
+from curate.operators.quality import quality_report
 from curate.plans.batch import BatchOutcome, run_batch, stage_silver
 from curate.plans.feeds import api_pages, database_silver, order_drops, order_rows
 from curate.plans.sql_fragments import (
@@ -120,15 +121,17 @@ def quarantine_failed_batch(spark: SparkSession, tables_dir: str, run_ts: _dt.da
     zones = ZonePaths.under(root)
     silver = database_silver(spark, tables_dir, run_ts)
     staged = stage_silver(spark, silver, f"{root}/staging")
-    outcome = _gate_only(spark, staged, zones.quarantine)
+    outcome = gate_and_quarantine(staged, zones.quarantine)
     if outcome.passed:
         return spark.createDataFrame([], SILVER_SCHEMA)
     return read_partitioned(spark, zones.quarantine, SILVER_SCHEMA)
 
 
-def _gate_only(spark: SparkSession, staged: DataFrame, quarantine_path: str) -> BatchOutcome:
-    from curate.operators.quality import quality_report
+def gate_and_quarantine(staged: DataFrame, quarantine_path: str) -> BatchOutcome:
+    """Gate a staged batch; on a failure write all of it to the quarantine (replacing it).
 
+    Publishes nothing either way: this is the quarantine half of the daily job.
+    """
     metrics = quality_report(staged).first().asDict()
     if metrics["passed"]:
         return BatchOutcome(metrics, 0, 0)

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from curate.functions.numbers import parse_decimal_text
 from curate.functions.times import parse_time_text, utc_day_text
@@ -42,8 +42,6 @@ def land_bronze(raw: DataFrame, path: str, source_system: str, run_ts: _dt.datet
 
 def bronze_schema(raw: DataFrame) -> StructType:
     """Schema of a bronze table landed from ``raw``."""
-    from pyspark.sql.types import StringType, StructField, TimestampType
-
     return StructType(
         [*raw.schema.fields, StructField("source_system", StringType()), StructField("batch_date", StringType()),
          StructField("ingestion_ts", TimestampType())]
