@@ -93,6 +93,12 @@ def order_key_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_per_key(rows, "order_id", database_newest_first())
 
 
+ORDER_KEY_DEDUP_SQL = """
+SELECT * FROM order_rows
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY change_seq DESC) = 1
+"""
+
+
 def silver_orders_cleanse(
     spark: SparkSession, tables_dir: str, run_ts: _dt.datetime | None = None
 ) -> DataFrame:
