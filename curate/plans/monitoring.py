@@ -16,7 +16,7 @@ from curate.operators.rules import RowRule, split_by_rules
 from curate.plans import feeds
 from curate.plans.batch import QualityGateFailed, stage_silver
 from curate.plans.feeds import database_silver
-from curate.plans.sql_fragments import DATABASE_SILVER_CTE, time_text_sql, utc_day_sql
+from curate.plans.sql_fragments import DATABASE_SILVER_CTE, GOOD_BODY_SQL, time_text_sql, utc_day_sql
 from curate.session import scratch_path
 from curate.sinks.files import read_partitioned, write_partitioned_parquet
 from curate.sinks.snapshots import SnapshotStore
@@ -232,7 +232,7 @@ def sla_breach_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     units = drops.unionByName(events).unionByName(pages).withColumn("deadline", _deadline(F.col("load_date")))
     per_load = units.groupBy("feed", "load_date").agg(
-        F.first("deadline").alias("deadline"),
+        F.max("deadline").alias("deadline"),
         F.max("arrived_at").alias("last_arrival"),
         F.count_if(F.col("arrived_at") > F.col("deadline")).cast("bigint").alias("late_units"),
         F.count_if("failed").cast("bigint").alias("failed_units"),
@@ -242,3 +242,24 @@ def sla_breach_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_load.withColumn("status", status).where(F.col("status").isNotNull()).withColumn(
         "owner", owners[F.col("feed")]
     )
+
+
+SLA_BREACH_ALERTS_SQL = f"""
+WITH u AS (
+    SELECT 'order_drops' AS feed, regexp_extract(file_name, 'dt=(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) AS load_date,
+           landed_at AS arrived_at, false AS failed
+    FROM order_drops
+    UNION ALL
+    SELECT 'order_events', {utc_day_sql('event_ts')}, received_at, false FROM order_events WHERE event_ts IS NOT NULL
+    UNION ALL
+    SELECT 'api_pages', {utc_day_sql('fetched_at')}, fetched_at, NOT (http_status = 200 AND {GOOD_BODY_SQL})
+    FROM api_pages),
+d AS (SELECT *, try_cast(load_date AS TIMESTAMP) AT TIME ZONE 'UTC' + INTERVAL 26 HOUR AS deadline FROM u),
+p AS (SELECT feed, load_date, max(deadline) AS deadline, max(arrived_at) AS last_arrival,
+             count(*) FILTER (WHERE arrived_at > deadline) AS late_units, count(*) FILTER (WHERE failed) AS failed_units
+      FROM d GROUP BY feed, load_date)
+SELECT feed, load_date, deadline, last_arrival, late_units, failed_units,
+       CASE WHEN failed_units > 0 THEN 'failed' ELSE 'late' END AS status,
+       CASE feed WHEN 'order_drops' THEN 'partner-files' WHEN 'api_pages' THEN 'partner-api' ELSE 'order-events' END AS owner
+FROM p WHERE failed_units > 0 OR late_units > 0
+"""
