@@ -9,8 +9,16 @@ TIME_TEXT_REGEX = r"\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:
 
 
 def time_text_sql(expr: str) -> str:
-    """SQL turning time text into an instant, NULL when it is not accepted."""
-    return f"(CASE WHEN regexp_full_match({expr}, '{TIME_TEXT_REGEX}') THEN try_cast({expr} AS TIMESTAMPTZ) END)"
+    """SQL turning time text into an instant, NULL when it is not accepted.
+
+    Text with an offset is cast with it; text without one is read as UTC, so the
+    result does not depend on the session time zone.
+    """
+    return (
+        f"(CASE WHEN NOT regexp_full_match({expr}, '{TIME_TEXT_REGEX}') THEN NULL "
+        f"WHEN regexp_matches({expr}, '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN try_cast({expr} AS TIMESTAMPTZ) "
+        f"ELSE try_cast({expr} AS TIMESTAMP) AT TIME ZONE 'UTC' END)"
+    )
 
 
 DECIMAL_TEXT_REGEX = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
