@@ -167,7 +167,12 @@ def test_running_max_matches_brute_force(spark):
     rnd = random.Random(7)
     rows = [(i, rnd.randrange(0, 50) * 1_000_000_000, rnd.choice([None, rnd.randrange(0, 10**6)])) for i in range(300)]
     df = spark.createDataFrame(rows, "id int, t bigint, v bigint")
-    got = {r.id: r.m for r in running_max_before(df, F.col("t"), F.col("v"), "m", bucket_micros=7_000_000_000).collect()}
+    got = {
+        r.id: r.m
+        for r in running_max_before(
+            df, F.col("t"), F.col("v"), "m", bucket_micros=7_000_000_000, group_micros=21_000_000_000
+        ).collect()
+    }
     for i, t, _ in rows:
         earlier = [v for _, t2, v in rows if t2 < t and v is not None]
         assert got[i] == (max(earlier) if earlier else None)
