@@ -239,3 +239,24 @@ def test_null_partition_values_are_replaced_and_dropped(spark):
     assert sorted((r.x, r.d) for r in spark.table(table).collect()) == [(4, None)]
     replace_partitions(spark, table, spark.createDataFrame([], "x int, d string"), [None], "d")
     assert spark.table(table).count() == 0
+
+
+def test_readers_see_silver_and_gold_of_one_committed_run(spark):
+    from curate.operators.marts import daily_revenue as gold_of
+    from curate.plans.monitoring import publish_zones, read_zones
+    from curate.sinks.files import write_partitioned_parquet as write
+
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="curate-test-"))
+    first_run = _silver(_rows(spark).where("change_seq <= 3"))
+    first = publish_zones(spark, first_run, store)
+    second = store.new_version()
+    everything = _silver(_rows(spark))
+    write(everything.select(*SILVER_COLUMNS), store.version_path(second, "silver"), "order_date")
+    silver, gold, version = read_zones(spark, store)
+    assert version == first
+    assert silver.count() == first_run.count()
+    assert sorted(gold.collect()) == sorted(gold_of(first_run).select("order_date", "daily_revenue").collect())
+    write(gold_of(everything), store.version_path(second, "gold"), "order_date")
+    store.commit(second)
+    silver, gold, version = read_zones(spark, store)
+    assert version == second and silver.count() == everything.count()
