@@ -36,3 +36,14 @@ def test_cross_feed_pivot_is_hash_aggregated(spark):
 def test_status_rules_shuffle_silver_once(spark):
     plan = _plan(analytics.status_rules_apply(spark, data_dir()))
     assert plan.count("hashpartitioning(order_id") == 1
+
+
+def test_touched_days_are_pruned_at_the_scan(spark):
+    import uuid
+
+    from curate.sinks.tables import create_partitioned_table, rows_of_days
+
+    table = f"t_prune_{uuid.uuid4().hex[:8]}"
+    create_partitioned_table(spark.createDataFrame([(1, "2025-12-01"), (2, "2025-12-02")], "x int, order_date string"), table)
+    plan = _plan(rows_of_days(spark.table(table), ["2025-12-02"]))
+    assert "PartitionFilters: [isnotnull(order_date" in plan and "2025-12-02" in plan.split("PartitionFilters:")[1]
