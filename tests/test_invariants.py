@@ -260,3 +260,23 @@ def test_readers_see_silver_and_gold_of_one_committed_run(spark):
     store.commit(second)
     silver, gold, version = read_zones(spark, store)
     assert version == second and silver.count() == everything.count()
+
+
+def test_compressed_copies_use_the_chosen_codecs(spark):
+    import pyarrow.orc as orc
+
+    from curate.plans.storage import compressed_copies
+
+    root = tempfile.mkdtemp(prefix="curate-test-")
+    silver = _silver(_rows(spark)).select(*SILVER_COLUMNS)
+    copies = compressed_copies(silver, root)
+    assert copies.where("fmt = 'parquet'").drop("fmt").exceptAll(copies.where("fmt = 'orc'").drop("fmt")).count() == 0
+    parquet_files = glob.glob(os.path.join(root, "parquet", "*.parquet"))
+    orc_files = glob.glob(os.path.join(root, "orc", "*.orc"))
+    assert parquet_files and orc_files
+    for f in parquet_files:
+        meta = pq.ParquetFile(f).metadata
+        codecs = {meta.row_group(g).column(c).compression for g in range(meta.num_row_groups) for c in range(meta.num_columns)}
+        assert codecs <= {"ZSTD"}
+    for f in orc_files:
+        assert orc.ORCFile(f).compression == "ZLIB"
