@@ -37,7 +37,7 @@ def embedding_keys(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, wal
         seen = np.empty((steps, len(starts)), np.uint64)
         at = np.zeros(len(starts), np.int64)
         for step in range(steps):
-            word = padded[np.where(at < sizes, starts + at, len(words))]
+            word = padded[np.where(at < sizes, np.minimum(starts + at, len(words)), len(words))]
             seen[step] = word
             turn = np.uint64((walk * 7919 + step + 1) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)
             at += (mix(word ^ turn) >> np.uint64(63)).astype(np.int64)

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,24 +38,47 @@ def _sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
 
 
 def _codes(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return (shingles >> np.uint64(32)).astype(np.int64)
 
 
 def _common(spark: SparkSession, docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Codes of the most common shingles with the magnitude of their counts, at most COMMON_MOST of them.
 
     They only set the order of shingles: any common order gives the same result.
+    All shingles are counted. They travel as two bytes each, in rows that share the
+    other half of their 32-bit codes.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 32 << 20):
                 found = [_codes(s) for piece in slices(part, "text") for s in _sets(piece.column("text"), length)]
-                codes, times = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.record_batch({"code": codes, "times": times})
+                codes = np.sort(np.concatenate(found))
+                shared, first = np.unique(codes >> 16, return_index=True)
+                ends = pa.py_buffer((np.append(first, len(codes)) * 2).astype(np.int32).tobytes())
+                rest = pa.py_buffer(codes.astype(np.uint16).tobytes())
+                yield pa.record_batch({"shared": shared, "rest": pa.Array.from_buffers(pa.binary(), len(shared), [None, ends, rest])})
 
-    counts = docs.select("text").mapInArrow(count, "code int, times bigint").groupBy("code").agg(F.sum("times").alias("times"))
-    counts = counts.where(F.col("times") >= COMMON_FROM).select("code", F.floor(F.log2("times")).cast("int").alias("magnitude"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, times = np.zeros(0, np.int64), np.zeros(0, np.int64)  # of the last shared half, which may go on
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            shared, rest = batch.column("shared").to_numpy(), batch.column("rest")
+            sizes = pc.binary_length(rest).to_numpy() // 2
+            own = np.repeat(shared, sizes) << 16 | np.frombuffer(b"".join(rest.to_pylist()), np.uint16)
+            every, place = np.unique(np.concatenate((codes, own)), return_inverse=True)
+            total = np.bincount(place, np.concatenate((times, np.ones(len(own)))), minlength=len(every)).astype(np.int64)
+            open_ = every >> 16 == shared[-1]
+            codes, times = every[open_], total[open_]
+            done = ~open_ & (total >= COMMON_FROM)
+            yield pa.record_batch({"code": every[done], "times": total[done]})
+        often = times >= COMMON_FROM
+        yield pa.record_batch({"code": codes[often], "times": times[often]})
+
+    rows = docs.select("text").mapInArrow(send, "shared bigint, rest binary")
+    counts = rows.repartition("shared").sortWithinPartitions("shared").mapInArrow(count, "code bigint, times bigint")
+    counts = counts.select("code", F.floor(F.log2("times")).cast("int").alias("magnitude"))
     counts = stage(spark, counts, "common-shingles")
     room, least = COMMON_MOST, 64
     for magnitude, n in sorted(map(tuple, counts.groupBy("magnitude").count().collect()), reverse=True):
@@ -158,12 +182,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, length: int = 5, perce
     groups = stage(spark, groups, "prefix-groups")
     members = stage(spark, nodes.select("node", "grouping").join(groups, "grouping").select("node", "head"), "group-members")
     heads = nodes.join(groups.select(F.col("head").alias("node"), "members"), "node")
-    postings = heads.select(F.col("node").alias("head"), "size", "members", F.posexplode("prefix").alias("place", "shingle"))
+    postings = heads.select(F.col("node").alias("head"), "members", F.explode("prefix").alias("shingle"))
     ends = postings.groupBy("shingle").agg(
         F.min("head").alias("first"), F.max("head").alias("last"), F.sum("members").alias("n")
     )
     ends = stage(spark, ends.where("first < last"), "shared-shingles")
-    shared = stage(spark, postings.join(ends, "shingle"), "shared-postings")
+    shared = stage(spark, postings.select("shingle", "head").join(ends, "shingle"), "shared-postings")
 
     to_ends = shared.select("head", F.explode(F.array("first", "last")).alias("b")).where("head <> b").distinct()
     within = members.where("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b"))
@@ -181,7 +205,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, length: int = 5, perce
     labelled = stage(spark, labelled, "labelled-members")
     spans = labelled.groupBy("head").agg(F.min("class").alias("low"), F.max("class").alias("high"))
     # Lists of up to three documents have been compared in full with their two ends.
-    open_lists = shared.where("n > 3").select("shingle", "head", "size", "place").join(spans, "head")
+    open_lists = stage(spark, shared.where("n > 3").select("shingle", "head"), "open-lists")
+    places = nodes.withColumnRenamed("node", "head").join(open_lists.select("head").distinct(), "head")
+    places = places.select("head", "size", F.posexplode("prefix").alias("place", "shingle"))
+    open_lists = places.join(open_lists, ["shingle", "head"]).join(spans, "head")
     mixed = open_lists.groupBy("shingle").agg(F.min("low").alias("_low"), F.max("high").alias("_high")).where("_low < _high")
     rest = stage(spark, open_lists.join(stage(spark, mixed.select("shingle"), "mixed-shingles"), "shingle"), "mixed-postings")
     x, y = rest.alias("x"), rest.alias("y")
