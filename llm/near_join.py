@@ -1,7 +1,7 @@
 """Near-duplicate documents: exact Jaccard join of word-shingle sets by grouped prefixes.
 
 Shingles are ordered from rare to common by one order for all documents. Two sets
-similar enough then share a shingle within their first few (the prefix).
+similar enough then share several shingles within their first few (the prefix).
 Documents with equal sets count as one, and those with equal prefixes and sizes
 form one group, so that candidates are filtered by pairs of groups and only then
 expanded to members and compared. Classes of linked documents are wanted, not all
@@ -28,7 +28,8 @@ from llm.words import shingle_set, slices, words_of
 
 COMMON_FROM = 8
 COMMON_MOST = 1_000_000
-SETS = "doc_id {0}, size bigint, signature binary, grouping binary, prefix array<bigint>, shingles binary"
+SHARED = 4  # shingles that similar sets have in common within their prefixes, if they have so many
+SETS = "doc_id {0}, size bigint, signature binary, grouping binary, prefix array<bigint>"
 
 
 def _sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -102,7 +103,7 @@ def _shingle_table(spark: SparkSession, docs: DataFrame, length: int, percent: i
         codes, magnitudes = common.value
         for batch in batches:
             for part in slices(batch, "text"):
-                sizes, signatures, groupings, prefixes, shingles = [], [], [], [], []
+                sizes, signatures, groupings, prefixes = [], [], [], []
                 for s in _sets(part.column("text"), length):
                     n = len(s)
                     level = np.zeros(n, np.int8)
@@ -115,47 +116,46 @@ def _shingle_table(spark: SparkSession, docs: DataFrame, length: int, percent: i
                     signatures.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
                     groupings.append(hashlib.blake2b(first.tobytes() + n.to_bytes(8, "little"), digest_size=16).digest())
                     prefixes.append(first.view(np.int64))
-                    shingles.append(s.view(np.uint8).reshape(-1, 8)[:, 3:].tobytes())  # the high 40 bits
                 ends = np.cumsum([0, *map(len, prefixes)])
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"), "size": pa.array(sizes, pa.int64()), "signature": _binary(signatures),
                     "grouping": _binary(groupings),
                     "prefix": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(prefixes))),
-                    "shingles": _binary(shingles),
                 })
 
     id_type = dict(docs.dtypes)["doc_id"]
     return stage(spark, docs.select("doc_id", "text").mapInArrow(describe, SETS.format(id_type)), "shingle-sets")
 
 
-def _similar(spark: SparkSession, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the (a, b) pairs whose sets are similar enough."""
+def _similar(spark: SparkSession, pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """Those of the (a, b) pairs whose documents are similar enough, by their whole texts."""
 
-    def unpack(value: bytes) -> np.ndarray:
-        out = np.zeros((len(value) // 5, 8), np.uint8)
-        out[:, 3:] = np.frombuffer(value, np.uint8).reshape(-1, 5)
-        return out.view(np.uint64).ravel()
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield pa.record_batch({
+                    "doc_id": part.column("doc_id"), "shingles": _binary([s.tobytes() for s in _sets(part.column("text"), length)])
+                })
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep, last, mine = [], None, None
+            keep = []
             for x, y in zip(batch.column("_x"), batch.column("_y")):
-                x, y = x.as_py(), unpack(y.as_py())
-                if x is not last and x != last:
-                    last, mine = x, unpack(x)
-                both = len(np.intersect1d(mine, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(mine) + len(y) - both))
+                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                both = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    def end(name: str, column: str) -> DataFrame:
-        return sets.select(F.col("doc_id").alias(name), F.col("size").alias(f"_{name}"), F.col("shingles").alias(column))
+    id_type = dict(docs.dtypes)["doc_id"]
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    sets = docs.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(shingles, f"doc_id {id_type}, shingles binary")
+    sets = stage(spark, sets, "candidate-sets")
+    both = pairs.join(sets.toDF("a", "_x"), "a").join(sets.toDF("b", "_y"), "b").select("a", "b", "_x", "_y")
+    return stage(spark, both.mapInArrow(compare, f"a {id_type}, b {id_type}"), "similar-pairs")
 
-    alike = (100 * F.least("_a", "_b")) >= (percent * F.greatest("_a", "_b"))
-    sizes = sets.select("doc_id", "size")
-    pairs = pairs.join(sizes.toDF("a", "_a"), "a").join(sizes.toDF("b", "_b"), "b").where(alike).select("a", "b")
-    both = pairs.join(end("a", "_x"), "a").join(end("b", "_y"), "b").select("a", "b", "_x", "_y")
-    schema = "a {0}, b {0}".format(dict(sets.dtypes)["doc_id"])
-    return stage(spark, both.mapInArrow(compare, schema), "similar-pairs")
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -170,63 +170,56 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, length: int = 5, perce
 
     Returns doc_id, n_shingles and component_id, the least doc_id of the class.
     """
-    docs = docs.where("doc_id IS NOT NULL")
+    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     sets = _shingle_table(spark, docs, length, percent)
     unique = sets.where("size > 0").groupBy("signature").agg(F.min("doc_id").alias("node"))
     unique = stage(spark, unique, "distinct-sets")
     ids = unique.select(F.col("node").alias("doc_id"), F.col("signature").alias("_signature"))
-    nodes = sets.join(ids, "doc_id").where("signature = _signature")
-    nodes = stage(spark, nodes.select(F.col("doc_id").alias("node"), "size", "grouping", "prefix"), "set-prefixes")
-
-    groups = nodes.groupBy("grouping").agg(F.min("node").alias("head"), F.count("*").alias("members"))
-    groups = stage(spark, groups, "prefix-groups")
-    members = stage(spark, nodes.select("node", "grouping").join(groups, "grouping").select("node", "head"), "group-members")
-    heads = nodes.join(groups.select(F.col("head").alias("node"), "members"), "node")
-    postings = heads.select(F.col("node").alias("head"), "members", F.explode("prefix").alias("shingle"))
-    ends = postings.groupBy("shingle").agg(
-        F.min("head").alias("first"), F.max("head").alias("last"), F.sum("members").alias("n")
-    )
+    nodes = sets.select("doc_id", "size", "signature", "grouping").join(ids, "doc_id").where("signature = _signature")
+    nodes = stage(spark, nodes.select(F.col("doc_id").alias("node"), "size", "grouping"), "distinct-documents")
+    groups = stage(spark, nodes.groupBy("grouping").agg(F.min("node").alias("head")), "prefix-groups")
+    members = stage(spark, nodes.join(groups, "grouping").select("node", "head", "size"), "group-members")
+
+    heads = groups.select(F.col("head").alias("doc_id"), F.col("grouping").alias("_grouping"))
+    prefixes = sets.select("doc_id", "grouping", "prefix").join(heads, "doc_id").where("grouping = _grouping")
+    postings = prefixes.select(F.col("doc_id").alias("head"), F.explode("prefix").alias("shingle"))
+    ends = postings.groupBy("shingle").agg(F.min("head").alias("first"), F.max("head").alias("last"))
     ends = stage(spark, ends.where("first < last"), "shared-shingles")
-    shared = stage(spark, postings.select("shingle", "head").join(ends, "shingle"), "shared-postings")
-
-    to_ends = shared.select("head", F.explode(F.array("first", "last")).alias("b")).where("head <> b").distinct()
+    shared = stage(spark, postings.join(ends, "shingle"), "shared-postings")
+    sizes = members.where("node = head").select("head", "size")
+
+    def enough(pairs: DataFrame) -> DataFrame:
+        """Pairs (head, other) of groups, one row for each shingle in common, that can hold similar sets."""
+        pairs = pairs.groupBy("head", "other").count()
+        pairs = pairs.join(sizes, "head").join(sizes.toDF("other", "_size"), "other")
+        larger, smaller = F.greatest("size", "_size"), F.least("size", "_size")
+        least = F.least(F.lit(SHARED), F.ceil(larger * percent / 100))
+        return pairs.where((F.col("count") >= least) & (100 * smaller >= percent * larger)).select("head", "other")
+
+    to_ends = shared.select("head", F.explode(F.array_distinct(F.array("first", "last"))).alias("other")).where("head <> other")
     within = members.where("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b"))
-    stars = members.join(to_ends, "head").select(F.col("node").alias("a"), "b").union(within)
-    stars = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-    involved = shared.select("head").distinct().join(members, "head").select("node")
-    involved = involved.union(within.select("a")).union(within.select("b")).distinct().withColumnRenamed("node", "doc_id")
-    own = sets.select("doc_id", "size", "shingles").join(involved, "doc_id")
-    own = stage(spark, own, "candidate-sets")
-    links = _similar(spark, stage(spark, stars, "star-pairs"), own, percent)
+    stars = enough(to_ends).join(members, "head").select(F.col("node").alias("a"), F.col("other").alias("b")).union(within)
+    stars = stage(spark, _ordered(stars), "star-pairs")
+    links = _similar(spark, stars, docs, length, percent)
 
     classes = connected_components(spark, links)
     labelled = members.join(classes, "node", "left").select("node", "head", F.coalesce("component", "node").alias("class"))
     labelled = stage(spark, labelled, "labelled-members")
     spans = labelled.groupBy("head").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-    # Lists of up to three documents have been compared in full with their two ends.
-    open_lists = stage(spark, shared.where("n > 3").select("shingle", "head"), "open-lists")
-    places = nodes.withColumnRenamed("node", "head").join(open_lists.select("head").distinct(), "head")
-    places = places.select("head", "size", F.posexplode("prefix").alias("place", "shingle"))
-    open_lists = places.join(open_lists, ["shingle", "head"]).join(spans, "head")
-    mixed = open_lists.groupBy("shingle").agg(F.min("low").alias("_low"), F.max("high").alias("_high")).where("_low < _high")
-    rest = stage(spark, open_lists.join(stage(spark, mixed.select("shingle"), "mixed-shingles"), "shingle"), "mixed-postings")
+    lists = stage(spark, shared.select("shingle", "head").join(spans, "head"), "labelled-postings")
+    mixed = lists.groupBy("shingle").agg(F.min("low").alias("_low"), F.max("high").alias("_high")).where("_low < _high")
+    rest = stage(spark, lists.join(stage(spark, mixed.select("shingle"), "mixed-shingles"), "shingle"), "mixed-postings")
     x, y = rest.alias("x"), rest.alias("y")
-    # A pair's first common shingle leaves at most this many in common.
-    most = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
-    possible = (
+    apart = (
         (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.head") < F.col("y.head"))
         & ((F.col("x.low") != F.col("y.low")) | (F.col("x.high") != F.col("y.high")) | (F.col("x.low") != F.col("x.high")))
-        & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
-        & ((100 + percent) * most >= percent * (F.col("x.size") + F.col("y.size")))
     )
-    group_pairs = x.join(y, possible).select(F.col("x.head").alias("head"), F.col("y.head").alias("other")).distinct()
+    group_pairs = enough(x.join(y, apart).select(F.col("x.head").alias("head"), F.col("y.head").alias("other")))
     split = spans.where("low < high").select("head", F.col("head").alias("other"))
-    left = labelled.toDF("a", "head", "class_a")
-    right = labelled.toDF("b", "other", "class_b")
+    left, right = labelled.toDF("a", "head", "class_a"), labelled.toDF("b", "other", "class_b")
     pairs = group_pairs.union(split).join(left, "head").join(right, "other").where("class_a <> class_b AND a <> b")
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = _similar(spark, stage(spark, pairs, "cross-class-pairs"), own, percent)
+    pairs = stage(spark, _ordered(pairs).join(stars, ["a", "b"], "left_anti"), "cross-class-pairs")
+    more = _similar(spark, pairs, docs, length, percent) if pairs.head(1) else links.where(F.lit(False))
 
     final = connected_components(spark, links.union(more)).withColumnRenamed("component", "_class")
     final = unique.join(final, "node", "left").select("signature", F.coalesce("_class", "node").alias("_class"))
