@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Accepted time text: day, optional time with fraction and offset.
 TIME_TEXT_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -41,13 +41,16 @@ def parse_time_text(text: Column) -> Column:
     spaced = F.when(has_clock, F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 64))).otherwise(text)
     sign = F.substring(text, -6, 1)
     has_offset = has_clock & (text.endswith("Z") | (sign == "+") | ((sign == "-") & (F.length(text) > 19)))
+    # A parser takes nine digits of a second; an instant keeps six.
+    spaced = F.when(F.length(text) > 29, F.regexp_replace(spaced, r"(\.\d{9})\d+", "$1")).otherwise(spaced)
     canonical = F.when(has_offset, spaced).otherwise(F.concat(spaced, F.lit("Z")))
     return F.when(is_time_text(text), F.try_to_timestamp(canonical, F.lit(_CANONICAL_PATTERN)))
 
 
 def utc_date(ts: Column) -> Column:
     """Calendar day of an instant in UTC, as a DATE, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
+    micros, day = F.unix_micros(ts), F.lit(_MICROS_PER_DAY)
+    return F.date_from_unix_date(F.round((micros - F.pmod(micros, day)) / day).cast("int"))
 
 
 def utc_day_text(ts: Column) -> Column:

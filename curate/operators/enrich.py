@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from curate.functions.text import status_key
 
-# Largest dimension (in rows) shipped whole to every executor instead of shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 class DuplicateDimensionKey(ValueError):
     """Raised when a dimension has a key value on more than one row."""
@@ -24,26 +21,20 @@ def enrich_with_dimension(
     columns: Sequence[str],
     *,
     found_column: str = "customer_found",
-    broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Left-join ``columns`` of ``dim`` to ``facts`` on ``on``, flagging unmatched facts.
 
     The dimension must have unique keys; a repeated key raises
-    :class:`DuplicateDimensionKey`, because it would multiply fact rows. One
-    aggregation over the dimension yields both the uniqueness verdict and its
-    row count. A dimension within ``broadcast_row_limit`` rows is broadcast, so
-    the facts are not shuffled at all and a hot key costs nothing extra; a
-    larger one is joined by a shuffle, where adaptive execution splits a
-    skewed fact partition.
+    :class:`DuplicateDimensionKey`, because it would multiply fact rows. Spark
+    broadcasts a dimension whose size in bytes allows it, so the facts are not
+    shuffled; a larger one is joined by a shuffle, where adaptive execution
+    splits a skewed fact partition.
     """
     projected = dim.select(F.col(on), *[F.col(c) for c in columns], F.lit(True).alias(found_column))
-    profile = projected.groupBy(on).agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.coalesce(F.max("_n"), F.lit(0)).alias("max_rows"), F.coalesce(F.sum("_n"), F.lit(0)).alias("rows")
-    ).first()
-    if profile["max_rows"] > 1:
+    most = projected.groupBy(on).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if (most or 0) > 1:
         raise DuplicateDimensionKey(f"dimension key {on!r} repeats")
-    side = F.broadcast(projected) if profile["rows"] <= broadcast_row_limit else projected
-    joined = facts.join(side, on, "left")
+    joined = facts.join(projected, on, "left")
     return joined.withColumn(found_column, F.coalesce(F.col(found_column), F.lit(False)))
 
 

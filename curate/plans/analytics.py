@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curate.functions.numbers import exact_sum, parse_decimal_text
 from curate.functions.text import clean_country, clean_email, nfc_name
 from curate.functions.times import parse_time_text, utc_day_text
 from curate.operators.cleanse import cleanse_orders
+from curate.operators.components import connected_components
 from curate.operators.enrich import apply_status_rules, enrich_with_dimension
 from curate.operators.marts import daily_kpis, daily_revenue, trailing_sum_by_day
 from curate.plans import feeds
@@ -453,38 +454,15 @@ def identity_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return master.unionByName(api).where(F.col("customer_id").isNotNull() & F.col("email").isNotNull()).distinct()
 
 
-def connected_ids(spark: SparkSession, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_ids(spark: SparkSession, links: DataFrame) -> DataFrame:
     """Label every id with the least id connected to it through shared e-mails.
 
-    Alternating min-label propagation over the bipartite id-email graph: each
-    round an e-mail takes the least label of its ids, then each id the least
-    label of its e-mails. The links are written once to the shared work folder
-    and every round's labels are written there too, so lineage stays one round
-    long; the number of changed labels is observed during that write. Rounds
-    stop when no label changes. Exceeding ``max_rounds`` raises rather than
-    returning a partial answer.
+    Each e-mail ties its ids to the least of them, and the components of those
+    ties are found in rounds that grow with the logarithm of the longest chain.
     """
-    base = scratch_path(spark, "identity-rounds")
-    links.select("customer_id", "email").write.mode("overwrite").parquet(f"{base}/links")
-    links = spark.read.parquet(f"{base}/links")
-    labels = links.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    for round_no in range(max_rounds):
-        email_label = links.join(labels, "customer_id").groupBy("email").agg(F.min("label").alias("email_label"))
-        proposed = links.join(email_label, "email").groupBy("customer_id").agg(F.min("email_label").alias("proposed"))
-        updated = labels.join(proposed, "customer_id", "left").select(
-            "customer_id",
-            F.least("label", F.coalesce("proposed", "label")).alias("label"),
-            (F.col("proposed") < F.col("label")).alias("_changed"),
-        )
-        progress = Observation(f"identity-round-{round_no}")
-        path = f"{base}/round-{round_no}"
-        updated.observe(progress, F.count_if("_changed").alias("changed")).drop("_changed").write.mode(
-            "overwrite"
-        ).parquet(path)
-        labels = spark.read.parquet(path)
-        if progress.get["changed"] == 0:
-            return labels
-    raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
+    least = links.groupBy("email").agg(F.min("customer_id").alias("least"))
+    ties = links.join(least, "email").select("customer_id", "least")
+    return connected_components(spark, ties).toDF("customer_id", "label")
 
 
 def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from curate.functions.times import parse_time_text, utc_day_text
 from curate.operators.cursor import CursorLog
@@ -135,7 +136,9 @@ def api_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("schema_version", "field")
         .agg(F.count(F.lit(1)).cast("bigint").alias("records_with_field"))
     )
-    return per_field.join(per_version, "schema_version").select(
+    per_version = per_version.withColumnRenamed("schema_version", "_version")
+    same = F.col("schema_version").eqNullSafe(F.col("_version"))  # records may lack a version
+    return per_field.join(per_version, same).select(
         "schema_version", "field", "records_with_field", "records",
         (F.col("records_with_field") / F.col("records")).alias("share"),
     )
@@ -243,7 +246,8 @@ def load_api_increment(
     batch.withColumn("from_cursor", F.lit(start)).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("from_cursor").parquet(target)
-    landed = spark.read.parquet(target).where(F.col("from_cursor") == start).drop("from_cursor")
+    stored = StructType([*batch.schema.fields, StructField("from_cursor", StringType())])
+    landed = spark.read.schema(stored).parquet(target).where(F.col("from_cursor") == start).drop("from_cursor")
     new_cursor = landed.agg(F.max("updated_at")).first()[0]
     if new_cursor is not None:
         cursors.save(new_cursor)

@@ -514,7 +514,7 @@ def _file_day(file_name: Column) -> Column:
 
 def _cutoff(file_day: Column) -> Column:
     """02:00 UTC on the day after the file's day: when the daily run that loads it starts."""
-    day_no = F.unix_date(F.to_date(file_day, "yyyy-MM-dd")).cast("bigint")
+    day_no = F.unix_date(F.try_to_timestamp(file_day, F.lit("yyyy-MM-dd")).cast("date")).cast("bigint")
     return F.timestamp_micros(day_no * F.lit(86_400_000_000) + F.lit(26 * 3_600_000_000))
 
 

@@ -12,7 +12,7 @@ import datetime as _dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curate.operators.cleanse import SILVER_COLUMNS
@@ -25,10 +25,6 @@ from curate.sinks.tables import replace_partitions, rows_of_days
 MERGED_SILVER_COLUMNS = (*SILVER_COLUMNS, "change_seq")
 
 
-# Largest batch (rows) whose keys are broadcast to find the stored rows they replace.
-BATCH_BROADCAST_ROWS = 2_000_000
-
-
 def upsert_latest(
     spark: SparkSession,
     table: str,
@@ -44,22 +40,16 @@ def upsert_latest(
     key is new; replaying a batch changes nothing. Only partitions that gain,
     lose or change rows are rewritten. Returns those partition values.
 
-    The batch is staged once (its size observed while it is written). The
-    stored rows of its keys are found with a semi-join that broadcasts the
-    batch keys when the batch is within ``BATCH_BROADCAST_ROWS``, so the table
-    side is only scanned (key, version and partition columns) and filtered,
-    never shuffled.
+    The batch is staged once. A key may be stored in several partitions, as after
+    a backfill; the batch row must then be newer than all of them and replaces
+    them all. The stored rows of its keys are found with a semi-join, for which
+    Spark broadcasts the batch keys when their size in bytes allows it.
     """
     columns = spark.table(table).columns
     base = scratch_path(spark, f"{table}-merge")
-    size = Observation(f"{table}-batch")
-    batch.select(*columns).observe(size, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-        f"{base}/batch"
-    )
+    batch.select(*columns).write.mode("overwrite").parquet(f"{base}/batch")
     staged = spark.read.parquet(f"{base}/batch")
     batch_keys = staged.select(*keys)
-    if size.get["rows"] <= BATCH_BROADCAST_ROWS:
-        batch_keys = F.broadcast(batch_keys)
     current = spark.table(table)
     version = F.struct(*[F.col(c) for c in version_columns])
     stored = current.select(
@@ -68,7 +58,9 @@ def upsert_latest(
         F.col(partition_column).alias("_old_part"),
     )
     same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys])
-    stored_hits = stored.join(batch_keys, same_key, "left_semi")
+    stored_hits = stored.join(batch_keys, same_key, "left_semi").groupBy(*[f"_old_{k}" for k in keys]).agg(
+        F.max("_old_version").alias("_old_version"), F.collect_set("_old_part").alias("_old_parts")
+    )
     winners = (
         staged.join(stored_hits, same_key, "left")
         .where(F.col("_old_version").isNull() | (version > F.col("_old_version")))
@@ -76,7 +68,7 @@ def upsert_latest(
     winners.write.mode("overwrite").parquet(f"{base}/winners")
     winners = spark.read.parquet(f"{base}/winners")
     parts = winners.select(F.col(partition_column).alias("p")).union(
-        winners.where(F.col("_old_part").isNotNull()).select(F.col("_old_part").alias("p"))
+        winners.select(F.explode("_old_parts").alias("p"))
     ).distinct()
     touched = [r[0] for r in parts.collect()]
     if not touched:

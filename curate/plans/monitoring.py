@@ -22,16 +22,11 @@ from curate.sinks.files import read_partitioned, write_partitioned_parquet
 from curate.sinks.snapshots import SnapshotStore
 from curate.sources.api import classify_pages
 
-# Largest lookup table (rows) broadcast for membership flags.
-LOOKUP_BROADCAST_ROWS = 2_000_000
-
 
 def _membership(df: DataFrame, lookup: DataFrame, column: str, key: str, flag: str) -> DataFrame:
     """Add ``flag``: whether ``column`` equals some ``key`` value of ``lookup`` (exact match)."""
     keys = lookup.select(F.col(key).alias(column)).distinct().withColumn(flag, F.lit(True))
-    size = keys.count()
-    side = F.broadcast(keys) if size <= LOOKUP_BROADCAST_ROWS else keys
-    return df.join(side, column, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return df.join(keys, column, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def order_row_rules() -> list[RowRule]:
@@ -200,7 +195,7 @@ LOAD_DEADLINE = _dt.timedelta(hours=26)
 
 
 def _deadline(day_text):
-    day_no = F.unix_date(F.to_date(day_text, "yyyy-MM-dd")).cast("bigint")
+    day_no = F.unix_date(F.try_to_timestamp(day_text, F.lit("yyyy-MM-dd")).cast("date")).cast("bigint")
     return F.timestamp_micros(day_no * F.lit(86_400_000_000) + F.lit(int(LOAD_DEADLINE.total_seconds() * 1_000_000)))
 
 

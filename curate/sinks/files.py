@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curate.session import scratch_path
+
 
 def _rebalanced(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *columns)
@@ -99,6 +101,10 @@ def compact_partitions(
     numbered = tagged.withColumn(
         "_rn", F.row_number().over(Window.partitionBy(*keys, "_task").orderBy("_seq"))
     )
+    # Written once: a shuffled input may be dealt to other tasks when it is computed again.
+    staged = scratch_path(df.sparkSession, "numbered-rows")
+    numbered.write.parquet(staged)
+    numbered = df.sparkSession.read.schema(numbered.schema).parquet(staged)
     counts = numbered.groupBy(*keys, "_task").agg(F.max("_rn").alias("_n"))
     offsets = counts.withColumn(
         "_offset",
