@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from curate.session import table_path
 from llm.words import folded, mix, runs_of, slices, words_of
@@ -170,6 +171,7 @@ def find_benchmark(
     repeated rows; other columns are ignored.
     """
     id_type, item_type = dict(docs.dtypes)["doc_id"], dict(benchmark.dtypes)["item_id"]
+    item_arrow = to_arrow_type(benchmark.schema["item_id"].dataType)
     schema = f"doc_id {id_type}, item_id {item_type}, distance int, start_word bigint, end_word bigint"
     blocks = max(1, -(-benchmark.count() // ITEMS_PER_BLOCK))
     result = None
@@ -186,7 +188,7 @@ def find_benchmark(
                     if hits:
                         text, item, distance, start, end = zip(*hits)
                         yield pa.record_batch({
-                            "doc_id": part.column("doc_id").take(pa.array(text)), "item_id": [own.ids[i] for i in item],
+                            "doc_id": part.column("doc_id").take(pa.array(text)), "item_id": pa.array([own.ids[i] for i in item], item_arrow),
                             "distance": pa.array(distance, pa.int32()), "start_word": start, "end_word": end,
                         })
 

@@ -28,7 +28,8 @@ from llm.words import shingle_set, slices, words_of
 
 COMMON_FROM = 8
 COMMON_MOST = 1_000_000
-SHARED = 4  # shingles that similar sets have in common within their prefixes, if they have so many
+# Similar sets have one shingle in common within their prefixes for every EACH they hold, from 1 to SHARED.
+EACH, SHARED = 25, 4
 SETS = "doc_id {0}, size bigint, signature binary, grouping binary, prefix array<bigint>"
 
 
@@ -193,7 +194,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, length: int = 5, perce
         pairs = pairs.groupBy("head", "other").count()
         pairs = pairs.join(sizes, "head").join(sizes.toDF("other", "_size"), "other")
         larger, smaller = F.greatest("size", "_size"), F.least("size", "_size")
-        least = F.least(F.lit(SHARED), F.ceil(larger * percent / 100))
+        least = F.least(F.lit(SHARED), F.greatest(F.floor(smaller / EACH), F.lit(1)))
         return pairs.where((F.col("count") >= least) & (100 * smaller >= percent * larger)).select("head", "other")
 
     to_ends = shared.select("head", F.explode(F.array_distinct(F.array("first", "last"))).alias("other")).where("head <> other")
@@ -206,12 +207,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, length: int = 5, perce
     labelled = members.join(classes, "node", "left").select("node", "head", F.coalesce("component", "node").alias("class"))
     labelled = stage(spark, labelled, "labelled-members")
     spans = labelled.groupBy("head").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-    lists = stage(spark, shared.select("shingle", "head").join(spans, "head"), "labelled-postings")
+    lists = shared.select("shingle", "head").join(spans, "head").join(sizes, "head")
+    lists = stage(spark, lists, "labelled-postings")
     mixed = lists.groupBy("shingle").agg(F.min("low").alias("_low"), F.max("high").alias("_high")).where("_low < _high")
     rest = stage(spark, lists.join(stage(spark, mixed.select("shingle"), "mixed-shingles"), "shingle"), "mixed-postings")
     x, y = rest.alias("x"), rest.alias("y")
     apart = (
         (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.head") < F.col("y.head"))
+        & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
         & ((F.col("x.low") != F.col("y.low")) | (F.col("x.high") != F.col("y.high")) | (F.col("x.low") != F.col("x.high")))
     )
     group_pairs = enough(x.join(y, apart).select(F.col("x.head").alias("head"), F.col("y.head").alias("other")))
