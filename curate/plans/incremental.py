@@ -9,7 +9,7 @@ including the day an order moved away from.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,17 +32,19 @@ def upsert_latest(
     keys: Sequence[str],
     version_columns: Sequence[str],
     partition_column: str = "order_date",
+    before_change: Callable[[list[str]], None] | None = None,
 ) -> list[str]:
     """Merge ``batch`` (at most one row per key) into a partitioned table, newest version winning.
 
     A batch row replaces the stored row of its key when its version (the
     ``version_columns`` compared in order) is greater, or is inserted when the
     key is new; replaying a batch changes nothing. Only partitions that gain,
-    lose or change rows are rewritten. Returns those partition values.
+    lose or change rows are rewritten. Returns those partition values, which
+    ``before_change`` is given before the table changes.
 
     The batch is staged once. A key may be stored in several partitions, as after
-    a backfill; the batch row must then be newer than all of them and replaces
-    them all. The stored rows of its keys are found with a semi-join, for which
+    a backfill or a merge that stopped halfway; a batch row at least as new as all
+    of them then replaces them all. The stored rows of its keys are found with a semi-join, for which
     Spark broadcasts the batch keys when their size in bytes allows it.
     """
     columns = spark.table(table).columns
@@ -63,7 +65,10 @@ def upsert_latest(
     )
     winners = (
         staged.join(stored_hits, same_key, "left")
-        .where(F.col("_old_version").isNull() | (version > F.col("_old_version")))
+        .where(
+            F.col("_old_version").isNull() | (version > F.col("_old_version"))
+            | ((version == F.col("_old_version")) & (F.size("_old_parts") > 1))
+        )
     )
     winners.write.mode("overwrite").parquet(f"{base}/winners")
     winners = spark.read.parquet(f"{base}/winners")
@@ -73,6 +78,8 @@ def upsert_latest(
     touched = [r[0] for r in parts.collect()]
     if not touched:
         return []
+    if before_change:
+        before_change(touched)
     replaced = winners.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
     kept = rows_of_days(current, touched, partition_column).join(replaced, same_key, "left_anti")
     new_content = kept.select(*columns).unionByName(winners.select(*columns))

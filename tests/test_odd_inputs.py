@@ -13,7 +13,7 @@ from curate.plans.incremental import upsert_latest
 from curate.session import scratch_path
 from curate.sinks.files import compact_partitions
 from curate.sources.files import read_drop_folder
-from curate.streaming.jobs import event_bronze_schema, new_distinct_events
+from curate.streaming.jobs import unseen_events
 
 
 def test_long_chain_is_one_component(spark):
@@ -46,10 +46,8 @@ def test_csv_keeps_quotes_and_line_breaks(spark, tmp_path):
 
 def test_redelivery_after_days_is_recognised(spark):
     events = spark.sql("""SELECT 'e1' AS event_id, 0 AS partition_no, 5L AS offset_no, TIMESTAMP '2025-12-01 00:00:00Z' AS received_at""")
-    schema, path = event_bronze_schema(events.schema), f"{scratch_path(spark, 'seen-test')}/seen"
-    events.withColumn("batch_date", F.lit("2025-12-01")).write.partitionBy("batch_date").parquet(path)
     late = events.withColumn("received_at", F.expr("received_at + INTERVAL 9 DAYS"))
-    assert new_distinct_events(spark, late, path, schema).count() == 0
+    assert unseen_events(late, events).count() == 0
 
 
 def test_upsert_replaces_an_order_stored_on_two_days(spark):
