@@ -38,6 +38,11 @@ def order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "order_events")
 
 
+def payment_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment events from the retry topic, laid out like the order events."""
+    return read_table(spark, tables_dir, "payment_retries")
+
+
 def customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer master data snapshot."""
     return read_table(spark, tables_dir, "customer_master")

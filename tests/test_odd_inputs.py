@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from curate.functions.numbers import parse_decimal_text
 from curate.functions.times import parse_time_text, utc_day_text
 from curate.operators.components import connected_components
+from curate.plans.events import repeated_payments
 from curate.plans.incremental import upsert_latest
 from curate.session import scratch_path
 from curate.sinks.files import compact_partitions
@@ -58,3 +59,11 @@ def test_upsert_replaces_an_order_stored_on_two_days(spark):
     assert spark.table("twice").count() == 2
     upsert_latest(spark, "twice", spark.createDataFrame([("o", 3, "2025-11-03")], columns), ["order_id"], ["change_seq"])
     assert [tuple(r) for r in spark.table("twice").select("change_seq", "order_date").collect()] == [(3, "2025-11-03")]
+
+
+def test_redelivered_payments_count_once(spark):
+    rows = [("o1", "a", "paid", 5.0), ("o1", "a", "paid", None), ("o2", "b", "paid", 3.1), ("o2", "c", "paid", 3.1),
+            ("o2", "d", "refunded", 3.1), ("o3", "e", "paid", None), ("o3", "f", "paid", None)]
+    events = spark.createDataFrame(rows, "order_id string, event_id string, event_type string, amount double")
+    found = repeated_payments(events.withColumn("event_ts", F.lit(None).cast("timestamp"))).orderBy("order_id").collect()
+    assert [tuple(r)[:3] for r in found] == [("o2", 2, 6.2), ("o3", 2, None)]
