@@ -28,7 +28,7 @@ from llm.words import shingle_set, slices, words_of
 
 COMMON_FROM = 8
 COMMON_MOST = 1_000_000
-# Similar sets have one shingle in common within their prefixes for every EACH they hold, from 1 to SHARED.
+# Similar sets have one shingle in common within their prefixes for every EACH they must share, from 1 to SHARED.
 EACH, SHARED = 25, 4
 SETS = "doc_id {0}, size bigint, signature binary, grouping binary, prefix array<bigint>"
 
@@ -93,6 +93,14 @@ def _common(spark: SparkSession, docs: DataFrame, length: int) -> tuple[np.ndarr
     return codes[order], magnitudes[order].astype(np.int8)
 
 
+def _prefix_length(n: int, percent: int) -> int:
+    """How many of a set's ``n`` shingles, rarest first, hold as many that a similar set shares as ``enough`` asks for.
+
+    A similar set lacks at most n - ceil(percent * n / 100) of them, so each one more in the prefix is one more in common.
+    """
+    return n - -(-percent * n // 100) + min(SHARED, max(percent * n // (100 * EACH), 1))
+
+
 def _binary(parts: list[bytes]) -> pa.Array:
     return pa.array(parts, pa.binary())
 
@@ -112,7 +120,7 @@ def _shingle_table(spark: SparkSession, docs: DataFrame, length: int, percent: i
                         own = _codes(s)
                         at = np.minimum(np.searchsorted(codes, own), len(codes) - 1)
                         level = np.where(codes[at] == own, magnitudes[at], level)
-                    first = s[np.argsort(level, kind="stable")[: n - -(-percent * n // 100) + 1]] if n else s
+                    first = s[np.argsort(level, kind="stable")[: _prefix_length(n, percent)]] if n else s
                     sizes.append(n)
                     signatures.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
                     groupings.append(hashlib.blake2b(first.tobytes() + n.to_bytes(8, "little"), digest_size=16).digest())
@@ -194,7 +202,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, length: int = 5, perce
         pairs = pairs.groupBy("head", "other").count()
         pairs = pairs.join(sizes, "head").join(sizes.toDF("other", "_size"), "other")
         larger, smaller = F.greatest("size", "_size"), F.least("size", "_size")
-        least = F.least(F.lit(SHARED), F.greatest(F.floor(smaller / EACH), F.lit(1)))
+        least = F.least(F.lit(SHARED), F.greatest(F.floor(percent * smaller / (100 * EACH)), F.lit(1)))
         return pairs.where((F.col("count") >= least) & (100 * smaller >= percent * larger)).select("head", "other")
 
     to_ends = shared.select("head", F.explode(F.array_distinct(F.array("first", "last"))).alias("other")).where("head <> other")

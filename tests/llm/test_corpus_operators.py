@@ -74,6 +74,16 @@ def test_near_duplicates_match_all_pairs(spark, docs, none):
     assert near_join.near_duplicates(spark, none).count() == 0
 
 
+@pytest.mark.parametrize("percent, shared", [(85, 170), (85, 169), (80, 160)])
+def test_copied_text_links_with_a_copy_that_adds_rare_words(spark, percent, shared):
+    """Ten copies of a text, and one with words of its own: 200 shingles, of which ``shared`` are the text's."""
+    text = [f"t{i}" for i in range(shared + 3)]
+    longer = text + [f"own{i}" for i in range(200 - shared)]
+    rows = [(i, " ".join(text)) for i in range(10)] + [(10, " ".join(longer))]
+    found = near_join.near_duplicates(spark, spark.createDataFrame(rows, "doc_id int, text string"), 4, percent).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 0 for i in range(10)} | {10: 0 if shared >= 2 * percent else 10}
+
+
 def test_repeated_windows_match_a_plain_scan(docs, none):
     seen, wanted = set(), {}
     for i, t in sorted(texts().items()):
