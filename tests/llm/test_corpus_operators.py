@@ -171,6 +171,18 @@ def test_page_text_without_template(spark):
     assert got == {i: "Head {0} Text & bold {0} More {0}".format(f"n{i}" * 5) for i in range(9)} | {20: "", 21: ""}
 
 
+def test_each_page_keeps_its_own_article():
+    """Invented pages of one host: two layouts, several articles on a page."""
+    line = lambda i: f"Words of page {chr(97 + i) * 9}"
+    page = lambda inner: f"<nav>Menu</nav>{inner}<footer>Foot</footer>"
+    layouts = [page(f"<article class='post {'news' if i % 3 else 'sport'}'><p>{line(i)}</p></article>") for i in range(12)]
+    assert wrappers.extract(layouts) == [line(i) for i in range(12)]
+    mixed = [page(f"<article><p>{line(i)}</p></article>" if i else f"<div><p>{line(i)}</p></div>") for i in range(9)]
+    assert wrappers.extract(mixed) == [line(i) for i in range(9)]
+    several = [page(f"<article><p>{line(i)}</p></article><article><p>Also {line(i)}</p></article>") for i in range(9)]
+    assert wrappers.extract(several) == [f"{line(i)} Also {line(i)}" for i in range(9)]
+
+
 def test_classifier_and_pipeline(spark, none):
     """Invented documents: half plain, some of symbols, some with invented insults."""
     rng = random.Random(3)
