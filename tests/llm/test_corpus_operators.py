@@ -172,7 +172,7 @@ def test_page_text_without_template(spark):
 
 
 def test_each_page_keeps_its_own_article():
-    """Invented pages of one host: two layouts, several articles on a page."""
+    """Invented pages of one host: two layouts, several articles on a page, text in places where others have none or a fixed line."""
     line = lambda i: f"Words of page {chr(97 + i) * 9}"
     page = lambda inner: f"<nav>Menu</nav>{inner}<footer>Foot</footer>"
     layouts = [page(f"<article class='post {'news' if i % 3 else 'sport'}'><p>{line(i)}</p></article>") for i in range(12)]
@@ -181,6 +181,10 @@ def test_each_page_keeps_its_own_article():
     assert wrappers.extract(mixed) == [line(i) for i in range(9)]
     several = [page(f"<article><p>{line(i)}</p></article><article><p>Also {line(i)}</p></article>") for i in range(9)]
     assert wrappers.extract(several) == [f"{line(i)} Also {line(i)}" for i in range(9)]
+    direct = [page(f"<article><p>{line(i)}</p></article>" if i else f"<article>{line(i)}</article>") for i in range(10)]
+    assert wrappers.extract(direct) == [line(i) for i in range(10)]
+    byline = [page(f"<article><p>{'By our staff' if i else 'A first paragraph'}</p><p>{line(i)}</p></article>") for i in range(10)]
+    assert wrappers.extract(byline) == [f"A first paragraph {line(0)}", *map(line, range(1, 10))]
 
 
 def test_classifier_and_pipeline(spark, none):
