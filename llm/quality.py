@@ -134,24 +134,26 @@ def label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) ->
     return bad, np.array(rates)
 
 
-def train_scorer(owners: np.ndarray, buckets: np.ndarray, bad: np.ndarray, rounds: int = 200) -> tuple[np.ndarray, float]:
-    """Logistic regression on hashed features with an L1 penalty, by accelerated proximal steps."""
+def train_scorer(
+    owners: np.ndarray, buckets: np.ndarray, bad: np.ndarray, times: np.ndarray, rounds: int = 200
+) -> tuple[np.ndarray, float]:
+    """Logistic regression on hashed features with an L1 penalty, by accelerated proximal steps; a text counts ``times``."""
     weights, bias, momentum = np.zeros(FEATURES + 64), 0.0, 1.0
     used, column = np.unique(buckets, return_inverse=True)
-    enough = np.bincount(column) >= 10
+    enough = np.bincount(column, times[owners]) >= 10
     column, owners = (np.cumsum(enough) - 1)[column[enough[column]]], owners[enough[column]]
     used = used[enough]
     w, ahead = np.zeros(len(used)), np.zeros(len(used))
-    n = len(bad)
-    spread = 1 / np.sqrt(np.maximum(np.bincount(column, minlength=len(used)) / max(n, 1), 1e-4))  # rare features step further
+    n = times.sum()
+    spread = 1 / np.sqrt(np.maximum(np.bincount(column, times[owners], minlength=len(used)) / n, 1e-4))  # rare features step further
     rate = 4 / (1 + len(SHAPES))
     for _ in range(rounds):
-        score = bias + np.bincount(owners, ahead[column], minlength=n)
-        error = 1 / (1 + np.exp(-np.clip(score, -50, 50))) - bad
+        score = bias + np.bincount(owners, ahead[column], minlength=len(bad))
+        error = times * (1 / (1 + np.exp(-np.clip(score, -50, 50))) - bad)
         slope = np.bincount(column, error[owners], minlength=len(used)) / n
         new = ahead - rate * spread * slope
         new = np.sign(new) * np.maximum(np.abs(new) - rate * spread * 3e-4, 0)
-        bias -= rate * error.mean()
+        bias -= rate * error.sum() / n
         following = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
         ahead, w, momentum = new + (momentum - 1) / following * (new - w), new, following
     weights[used] = w
@@ -174,9 +176,24 @@ class Scorer:
         return 1 / (1 + np.exp(-np.clip(score, -50, 50)))
 
 
+def training_texts(docs: DataFrame, share: float) -> DataFrame:
+    """A sample of about ``share`` of the rows: each of its texts once, with the number of rows it stands for (times).
+
+    A hash of the text rounds its number of copies times ``share`` up or down, so
+    copies weigh what they weigh in the table and never flood the sample.
+    """
+    hashed = docs.select("text", F.xxhash64("text").alias("_hash"))
+    part = F.pmod("_hash", F.lit(1_000_000)) / 1_000_000
+    counts = hashed.groupBy("_hash").agg(F.count("*").alias("_rows"))
+    chosen = counts.select("_hash", F.ceil(F.col("_rows") * F.lit(share) - part).alias("times")).where("times > 0")
+    rows = hashed.join(F.broadcast(chosen), "_hash")  # no more texts than rows in the sample
+    return rows.groupBy("_hash", "times").agg(F.first("text").alias("text")).select("text", "times")
+
+
 def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Scorer:
-    """Fit the label model on all documents and the scorer on about ``rows`` of them, chosen by a hash of their text."""
+    """Fit the label model on all documents with a text and the scorer on about ``rows`` of them."""
 
+    docs = docs.where("text <> ''")
     insults = insulting_stems(docs, labels)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +209,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Scorer
                 order = np.argsort(seen.owners, kind="stable")
                 ends = np.searchsorted(seen.owners[order], np.arange(part.num_rows + 1)).astype(np.int32)
                 buckets = pa.ListArray.from_arrays(ends, seen.buckets[order].astype(np.int32))
-                yield pa.record_batch({"pattern": seen.votes.astype(np.int32), "buckets": buckets})
+                yield pa.record_batch({"pattern": seen.votes.astype(np.int32), "buckets": buckets, "times": part.column("times")})
 
     counts = docs.select("text").mapInArrow(vote, "pattern int, n bigint").groupBy("pattern").agg(F.sum("n").alias("n"))
     counts = counts.toPandas()  # a row for each pattern, 2 ** LABELLERS at most
@@ -201,8 +218,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Scorer
         return Scorer(insults, np.zeros(FEATURES + 64), -1.0)
     patterns = counts["pattern"].to_numpy(np.int64)
     bad, _ = label_model(patterns, counts["n"].to_numpy(np.float64))
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(min(1, rows / total) * 1_000_000)
-    sample = docs.select("text").where(chosen).mapInArrow(learn, "pattern int, buckets array<int>").toArrow()
+    sample = training_texts(docs, min(1.0, rows / total)).mapInArrow(learn, "pattern int, buckets array<int>, times bigint").toArrow()
     sample = sample.combine_chunks()
     if not sample.num_rows:
         return Scorer(insults, np.zeros(FEATURES + 64), -1.0)
@@ -212,7 +228,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Scorer
     posterior = np.zeros(1 << LABELLERS)
     posterior[patterns] = bad
     weights, bias = train_scorer(
-        np.repeat(np.arange(len(sizes)), sizes), lists.flatten().to_numpy().astype(np.int64), posterior[sample["pattern"].to_numpy()]
+        np.repeat(np.arange(len(sizes)), sizes), lists.flatten().to_numpy().astype(np.int64), posterior[sample["pattern"].to_numpy()],
+        sample["times"].to_numpy().astype(np.float64),
     )
     return Scorer(insults, weights, bias)
 

@@ -187,6 +187,16 @@ def test_each_page_keeps_its_own_article():
     assert wrappers.extract(byline) == [f"A first paragraph {line(0)}", *map(line, range(1, 10))]
 
 
+def test_training_sample_is_bounded_with_many_copies(spark, monkeypatch):
+    """Half of all rows without a text, a quarter with one and the same."""
+    samples, train = [], quality.train_scorer
+    monkeypatch.setattr(quality, "train_scorer", lambda *args: samples.append(args) or train(*args))
+    text = "CASE WHEN id % 2 = 0 THEN NULL WHEN id % 4 = 1 THEN 'the same words' ELSE concat('other words ', id) END AS text"
+    quality.fit(spark.range(20_000).selectExpr("id AS doc_id", text), spark.createDataFrame([], "doc_id bigint, toxic int"), 500)
+    bad, times = samples[0][2:]
+    assert len(bad) < 350 and 400 < times.sum() < 600 and times.max() in (250, 251)
+
+
 def test_classifier_and_pipeline(spark, none):
     """Invented documents: half plain, some of symbols, some with invented insults."""
     rng = random.Random(3)
