@@ -28,7 +28,7 @@ from llm.words import mix, slices
 WIDE = re.compile(r" \s")
 END = 2
 SHARD_TOKENS = 1 << 20
-SYMBOLS = 1 << 16  # symbols are stored in two bytes
+SYMBOLS = 1 << 16  # symbols are stored in two bytes, or in four if a shard's ids alone need more
 LEAST_USES = 12
 ROUNDS = 8
 KNOWN_WORDS = 400_000
@@ -90,7 +90,7 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[int],
         often = np.bincount(cell, minlength=1 << 22)[cell] >= LEAST_USES
         inner, pair = inner[often], pair[often]
         chosen, uses = np.unique(pair, return_counts=True)
-        most = SYMBOLS - first - sum(map(len, rules))
+        most = (SYMBOLS - first if first <= SYMBOLS else SYMBOLS) - sum(map(len, rules))
         good = np.argsort(-uses, kind="stable")[: max(0, most)]
         chosen = np.sort(chosen[good[uses[good] >= LEAST_USES]])
         if not len(chosen):
@@ -112,6 +112,10 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[int],
     return np.concatenate(rules), rounds, symbols, place
 
 
+def _width(first: int) -> type:
+    return np.uint16 if first <= SYMBOLS else np.uint32
+
+
 def expand(symbols: np.ndarray, rules: np.ndarray, rounds: list[int], first: int) -> np.ndarray:
     """Undo the rules, the latest round first."""
     symbols = symbols.astype(np.uint32)
@@ -131,10 +135,10 @@ class Shard:
 
     def __init__(self, row: dict):
         self.rules = np.frombuffer(row["rules"], np.uint32).reshape(-1, 2)
-        self.rounds, self.symbols = list(row["rounds"]), np.frombuffer(row["symbols"], np.uint16)
         self.lengths = np.frombuffer(row["lengths"], np.uint32)
         self.first = int(self.lengths[0])
-        size = np.ones(SYMBOLS, np.int64)
+        self.rounds, self.symbols = list(row["rounds"]), np.frombuffer(row["symbols"], _width(self.first))
+        size = np.ones(max(SYMBOLS, self.first + len(self.rules)), np.int64)
         size[self.first : self.first + len(self.rules)] = self.lengths[1:]
         self.ends = np.cumsum(size[self.symbols])
 
@@ -156,7 +160,7 @@ def pack(documents: list[bytes]) -> dict:
     for begin, end in zip([0, *rounds], rounds):
         lengths[first + begin : first + end] = lengths[rules[begin:end]].sum(axis=1)
     return {
-        "rules": rules.tobytes(), "rounds": rounds, "symbols": symbols.astype(np.uint16).tobytes(),
+        "rules": rules.tobytes(), "rounds": rounds, "symbols": symbols.astype(_width(first)).tobytes(),
         "lengths": np.append(np.uint32(first), lengths[first:]).astype(np.uint32).tobytes(),
     }
 

@@ -114,6 +114,13 @@ def test_token_shards_round_trip(spark, docs, none, tmp_path):
     assert len(shard.symbols) < 200 and (shard.ids(1001, 1013) == ids[1001:1013]).all()
 
 
+@pytest.mark.parametrize("greatest", [65_535, 65_536, 200_000])
+def test_token_shards_hold_ids_of_large_vocabularies(greatest):
+    ids = np.tile(np.arange(greatest - 6, greatest + 1, dtype=np.uint32), 300)
+    shard = token_shards.Shard(token_shards.pack([ids.tobytes()]))
+    assert (shard.ids(0, len(ids)) == ids).all() and (shard.ids(1001, 1013) == ids[1001:1013]).all()
+
+
 def test_shards_keep_groups_and_balance(spark, docs, none):
     rows = shards.shard_documents(spark, docs, 3).collect()
     by_text = {}
