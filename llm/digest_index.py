@@ -43,6 +43,8 @@ def ingest(spark: SparkSession, docs: DataFrame, table: str, buckets: int = BUCK
     groups = stage(spark, groups, "digest-groups")
     batch = groups.repartition(buckets, "digest").hint("merge")
     fresh = batch.join(spark.table(table), "digest", "left_anti").select("digest", F.col("newest").alias("keep_id"))
+    # One task writes all new rows of a bucket, whatever the number of shuffle partitions: one file a bucket and batch.
+    fresh = fresh.repartitionById(buckets, F.pmod(F.hash("digest"), F.lit(buckets)))
     fresh.write.mode("append").bucketBy(buckets, "digest").sortBy("digest").format("parquet").saveAsTable(table)
     spark.catalog.refreshTable(table)
     decided = stage(spark, batch.join(spark.table(table), "digest").select("digest", "keep_id", "group_size"), "kept-digests")
@@ -61,12 +63,12 @@ def _once(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def distinct_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text stays when its copies go, with the columns of ``docs``."""
-    kept = _once(spark, docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    marked = docs.withColumn("_text_sha", F.sha2(F.coalesce("text", F.lit("")), 256))
-    same = marked["doc_id"].eqNullSafe(kept["_id"]) & (marked["_text_sha"] == kept["_sha"])
-    repeats = Window.partitionBy("doc_id", "_text_sha").orderBy("doc_id")
-    rows = marked.join(kept, same, "left_semi").withColumn("_copy", F.row_number().over(repeats))
-    return rows.where("_copy = 1").select(*docs.columns)
+    kept = _once(spark, docs).where("kept").select("doc_id", F.unhex("text_sha256").alias("digest"))
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    rows = docs.select("doc_id", digest.alias("digest"), F.struct("*").alias("row"))
+    same = rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows["digest"] == kept["digest"])
+    repeats = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("doc_id"))
+    return rows.join(kept, same, "left_semi").withColumn("repeat", repeats).where("repeat = 1").select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
