@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -77,8 +78,11 @@ FROM silver GROUP BY order_date, channel
 """
 
 
-def cleanse_customers(master: DataFrame) -> DataFrame:
-    """Standardised customer dimension: e-mail, country and name cleaned, the rest unchanged."""
+def cleanse_customers(master: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Standardised customer dimension: e-mail, country and name cleaned, the rest unchanged.
+
+    ``keep`` names further columns to carry along.
+    """
     return master.select(
         "customer_id",
         nfc_name(F.col("full_name")).alias("full_name"),
@@ -88,6 +92,7 @@ def cleanse_customers(master: DataFrame) -> DataFrame:
         "is_active",
         "created_at",
         "updated_at",
+        *keep,
     )
 
 

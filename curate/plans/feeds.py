@@ -48,6 +48,11 @@ def customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "customer_master")
 
 
+def customer_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full snapshots of the customer master data, one row per snapshot and customer."""
+    return read_table(spark, tables_dir, "customer_snapshots")
+
+
 def status_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allowed order statuses with their group, revenue flag and rule order."""
     return read_table(spark, tables_dir, "status_rules")
