@@ -13,11 +13,12 @@ deduplication, so an incomplete later version never displaces a complete one.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    DateType,
     DoubleType,
     StringType,
     StructField,
@@ -106,6 +107,18 @@ def standardize_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return df.select(*columns, *[F.col(c) for c in keep if c not in STANDARD_COLUMNS])
 
 
+def map_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Another shop's orders under the standard names: ``mapping`` gives its column for each of them.
+
+    Columns outside the mapping are left out. A calendar day as order time is the
+    start of that day in UTC.
+    """
+    mapped = df.select(*[df[f"`{source}`"].alias(standard) for standard, source in mapping.items()])
+    if isinstance(mapped.schema["order_ts"].dataType, DateType):
+        mapped = mapped.withColumn("order_ts", parse_time_text(F.col("order_ts").cast("string")))
+    return mapped
+
+
 def drop_null_keys(df: DataFrame, keys: Sequence[str] = REQUIRED_KEYS) -> DataFrame:
     """Drop rows where any key is NULL. Empty strings are values and stay."""
     condition = F.lit(True)

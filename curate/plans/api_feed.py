@@ -20,6 +20,7 @@ from curate.sources.api import (
     classify_pages,
     malformed_pages,
     read_api_payload,
+    read_open_records,
     record_field_names,
 )
 
@@ -37,6 +38,11 @@ FROM api_records
 """
 
 
+def api_open_schema_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """API records with whatever fields they hold, typed from their values."""
+    return read_open_records(spark, feeds.api_pages(spark, tables_dir), run_timestamp(), scratch_path(spark, "api-records"))
+
+
 def schema_version_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """API records of both schema versions in one table; fields a version lacks are NULL."""
     return api_records(feeds.api_pages(spark, tables_dir)).select(

@@ -9,15 +9,18 @@ record the run; :func:`curate.plans.batch.run_batch` raises by default.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curate.operators.cleanse import (
     SILVER_SCHEMA,
     api_newest_first,
     database_newest_first,
     file_newest_first,
+    map_columns,
 )
 from curate.operators.marts import GOLD_SCHEMA, daily_revenue
 from curate.operators.quality import quality_report
@@ -33,6 +36,7 @@ from curate.plans.sql_fragments import (
 from curate.session import run_timestamp, scratch_path
 from curate.sinks.files import read_partitioned, write_partitioned_parquet
 from curate.sources.api import api_raw_orders
+from curate.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -155,3 +159,37 @@ verdict AS (SELECT count(*) >= 1 AND count(*) FILTER (WHERE amount < 0) = 0 AS p
 SELECT order_id, customer_id, order_ts, amount, status, source_system, order_date
 FROM silver WHERE NOT (SELECT passed FROM verdict)
 """
+
+
+# Columns of a shop system that exports orders under other names.
+SHOP_COLUMNS = {
+    "order_id": "o_orderkey", "customer_id": "o_custkey", "order_ts": "o_orderdate", "amount": "o_totalprice", "status": "o_orderstatus",
+}
+
+
+def revenue_of_shop(spark: SparkSession, orders: DataFrame, mapping: Mapping[str, str], root: str) -> DataFrame:
+    """Run the daily job on an orders table with other column names; ``mapping`` gives them by standard name.
+
+    Silver and gold are written under ``root``. Returns orders and revenue per
+    order day. Amounts of any sign pass the gate, a repeated or missing key does not.
+    """
+    zones = ZonePaths.under(root)
+    run_batch(
+        spark, map_columns(orders, mapping), [F.col("order_ts").desc(), F.col("amount").desc_nulls_last()],
+        source_system="shop", run_ts=run_timestamp(), silver_path=zones.silver, gold_path=zones.gold,
+        quarantine_path=zones.quarantine, amount_min=float("-inf"), min_rows=0,
+    )
+    counts = read_partitioned(spark, zones.silver, SILVER_SCHEMA).groupBy("order_date").agg(F.count("*").alias("orders"))
+    return counts.join(read_partitioned(spark, zones.gold, GOLD_SCHEMA), "order_date").select("order_date", "orders", "daily_revenue")
+
+
+def mapped_orders_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per day of the shop system's orders table."""
+    return revenue_of_shop(spark, read_table(spark, tables_dir, "orders"), SHOP_COLUMNS, scratch_path(spark, "shop-orders"))
+
+
+MAPPED_ORDERS_REVENUE_SQL = """
+SELECT strftime(o_orderdate, '%Y-%m-%d') AS order_date, count(*) AS orders,
+       CAST(sum(CAST(round(CAST(CAST(o_totalprice AS VARCHAR) AS DECIMAL(38,10)), 2) AS DECIMAL(18,2))) AS DOUBLE) AS daily_revenue
+FROM orders WHERE o_orderkey IS NOT NULL AND o_custkey IS NOT NULL AND o_orderdate IS NOT NULL GROUP BY 1
+"""

@@ -8,20 +8,24 @@ is one JSON object with a ``data`` array::
 
 Records carry ``order_id``, ``customer.id``, ``customer.email``, ``order_ts``,
 ``amount``, ``updated_at`` and ``props.coupon``/``props.lines``; version 2 adds
-``status`` and ``channel``. Bodies are decoded with ``from_json`` against a
-declared schema, so no inference pass runs and decoding stays in the JVM.
+``status`` and ``channel``.
+
+Decoding goes in two steps, both in the JVM: the body gives the raw text of each
+record, then every record is parsed alone. One odd record, such as a bare number,
+therefore harms no other.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from curate.functions.numbers import parse_decimal_text
 from curate.functions.times import parse_time_text
+from curate.operators.cleanse import stamp_lineage
 
 # Scalars are declared as text: a JSON number or string lands as its text, and
 # typing happens afterwards with the project's own parsing rules.
@@ -43,25 +47,26 @@ RECORD_SCHEMA = StructType(
         ),
     ]
 )
-BODY_SCHEMA = StructType(
-    [
-        StructField("schema_version", StringType()),
-        StructField("data", ArrayType(RECORD_SCHEMA)),
-        StructField("next_cursor", StringType()),
-    ]
-)
-# The same envelope with each record kept as raw JSON text, to see its field names.
-RAW_BODY_SCHEMA = StructType(
-    [
-        StructField("schema_version", StringType()),
-        StructField("data", ArrayType(StringType())),
-    ]
-)
+# A response body with each record kept as raw JSON text.
+BODY_TYPE = "struct<schema_version:string,data:array<string>,next_cursor:string>"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def one_json_object(text: Column, struct_type: str) -> Column:
+    """``text`` read as ``struct_type``, or NULL unless it is exactly one whole JSON value.
+
+    A JSON parser stops after the first value and ignores what follows. Read as a
+    list that must end with one more, empty object, text after the value or a
+    missing end shows as a list of another length.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{struct_type}>", STRICT_JSON)
+    only = F.transform(F.array(listed), lambda values: F.when(F.size(values) == 2, F.get(values, F.lit(0))))
+    return F.get(only, F.lit(0))
 
 
 def decode_body(body: Column) -> Column:
-    """The body as a struct; every field is NULL when the text is not valid JSON."""
-    return F.from_json(body, BODY_SCHEMA)
+    """The body as a struct, its records as raw text; NULL when the text is not one whole JSON object."""
+    return one_json_object(body, BODY_TYPE)
 
 
 def is_good_body(decoded: Column) -> Column:
@@ -96,8 +101,9 @@ def malformed_pages(pages: DataFrame) -> DataFrame:
 def exploded_records(pages: DataFrame) -> DataFrame:
     """One row per element of ``data`` in every good page, with its 1-based position.
 
-    Output: ``page_id, record_no, schema_version, rec`` plus the page columns
-    ``connector, endpoint, fetched_at``. A page landed twice yields its records twice.
+    Output: ``page_id, record_no, schema_version, rec`` (the record's JSON text) plus
+    the page columns ``connector, endpoint, fetched_at``. A page landed twice yields
+    its records twice.
 
     Each body is parsed once. Error pages and malformed bodies decode to a NULL
     array; the outer explode turns those into one placeholder row without a
@@ -148,10 +154,12 @@ def api_records(pages: DataFrame) -> DataFrame:
     """Typed order records from landed pages (error and malformed pages give none).
 
     ``amount`` is the JSON number, or a quoted number, as a double (else NULL);
-    ``updated_at`` is parsed from its ISO text; ``order_ts_text`` stays as sent.
+    ``updated_at`` is parsed from its ISO text; ``order_ts_text`` stays as sent. A
+    record that is not an object gives a row without values.
     """
     rec = F.col("rec")
-    return exploded_records(pages).select(
+    parsed = exploded_records(pages).withColumn("rec", F.from_json("rec", RECORD_SCHEMA))
+    return parsed.select(
         F.col("page_id").cast("bigint").alias("page_id"),
         "record_no",
         "schema_version",
@@ -198,19 +206,37 @@ def record_field_names(pages: DataFrame) -> DataFrame:
     """One row per record of a good page: ``page_id, record_no, schema_version, fields``.
 
     ``fields`` lists the record object's top-level keys, including keys whose
-    value is null. Each body is parsed once (see :func:`exploded_records`).
+    value is null.
     """
-    decoded = pages.select(
-        "page_id", F.when(F.col("http_status") == 200, F.from_json(F.col("body"), RAW_BODY_SCHEMA)).alias("_raw")
+    return exploded_records(pages).select(
+        "page_id", "record_no", "schema_version", F.json_object_keys("rec").alias("fields")
     )
-    raw = decoded.select(
-        "page_id",
-        F.col("_raw.schema_version").try_cast("int").alias("schema_version"),
-        F.posexplode_outer(F.col("_raw.data")).alias("_pos", "rec_text"),
-    ).where(F.col("_pos").isNotNull())
-    return raw.select(
-        "page_id",
-        (F.col("_pos") + 1).cast("int").alias("record_no"),
-        "schema_version",
-        F.json_object_keys("rec_text").alias("fields"),
+
+
+def read_open_records(spark: SparkSession, pages: DataFrame, run_ts: _dt.datetime, work_path: str) -> DataFrame:
+    """API records of any shape: columns and types come from all records together.
+
+    Every field that any record has becomes a column, NULL where a record lacks it.
+    Text, or text mixed with anything else, gives a string column, whole numbers
+    bigint, other numbers double, objects a struct, and a field that is always null
+    a string. ``page_id`` and ``record_no`` tell where a record came from; a field of
+    the same name, or of a lineage column's, gets the prefix ``record_``.
+
+    The records are written to ``work_path`` as JSON lines, which Spark reads twice:
+    once for the types, over all lines, and once for the values.
+    """
+    is_object = F.json_object_keys("rec").isNotNull()
+    line = F.concat(
+        F.lit('{"page_id":'), F.col("page_id").cast("string"), F.lit(',"record_no":'), F.col("record_no").cast("string"),
+        F.when(is_object, F.concat(F.lit(',"record":'), F.col("rec"))).otherwise(F.lit("")), F.lit("}"),
     )
+    exploded_records(pages).select(line.alias("value")).write.text(work_path)
+    landed = spark.read.json(work_path)
+    fields = landed.schema["record"].dataType.names if "record" in landed.columns else []
+    taken = {"page_id", "record_no", "source_system", "ingestion_ts"}
+    columns = [
+        F.col("record").getField(name).alias(f"record_{name}" if name.lower() in taken else name) for name in fields
+    ]
+    keys = [(F.col(name) if name in landed.columns else F.lit(None)).cast(kind).alias(name)
+            for name, kind in (("page_id", "bigint"), ("record_no", "int"))]
+    return stamp_lineage(landed.select(*keys, *columns), "api", run_ts)

@@ -15,7 +15,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("order_rows", "order_drops", "api_pages", "order_events", "customer_master", "status_rules", "payment_retries", "customer_snapshots")
+TABLES = ("order_rows", "order_drops", "api_pages", "order_events", "customer_master", "status_rules", "payment_retries", "customer_snapshots", "orders")
 
 
 def data_dir(scale: str = "sf0.001") -> str:
