@@ -5,9 +5,12 @@ similar enough then share several shingles within their first few (the prefix).
 Documents with equal sets count as one, and those with equal prefixes and sizes
 form one group, so that candidates are filtered by pairs of groups and only then
 expanded to members and compared. Classes of linked documents are wanted, not all
-links: members are first compared with the ends of each shared shingle's list,
-and afterwards only pairs that are still in different classes are compared, so a
-large group of near copies costs few comparisons and no link between classes is lost.
+links: members are first compared with the most central set of each shared
+shingle's list, the one with the fewest rare shingles of its own, and afterwards
+only pairs that are still in different classes are compared. Similar sets have
+their first common shingles near the front of both, which rules out copies with too
+many shingles of their own before they form a pair. A large group of near copies
+thus costs few comparisons, and no link between classes is lost.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curate.operators.components import connected_components
@@ -30,7 +33,7 @@ COMMON_FROM = 8
 COMMON_MOST = 1_000_000
 # Similar sets have one shingle in common within their prefixes for every EACH they must share, from 1 to SHARED.
 EACH, SHARED = 25, 4
-SETS = "doc_id {0}, size bigint, signature binary, grouping binary, prefix array<bigint>"
+SETS = "doc_id {0}, size bigint, own bigint, signature binary, grouping binary, prefix array<bigint>"
 
 
 def _sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -112,7 +115,7 @@ def _shingle_table(spark: SparkSession, docs: DataFrame, length: int, percent: i
         codes, magnitudes = common.value
         for batch in batches:
             for part in slices(batch, "text"):
-                sizes, signatures, groupings, prefixes = [], [], [], []
+                sizes, own_counts, signatures, groupings, prefixes = [], [], [], [], []
                 for s in _sets(part.column("text"), length):
                     n = len(s)
                     level = np.zeros(n, np.int8)
@@ -122,13 +125,14 @@ def _shingle_table(spark: SparkSession, docs: DataFrame, length: int, percent: i
                         level = np.where(codes[at] == own, magnitudes[at], level)
                     first = s[np.argsort(level, kind="stable")[: _prefix_length(n, percent)]] if n else s
                     sizes.append(n)
+                    own_counts.append(int(np.count_nonzero(level == 0)))
                     signatures.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
                     groupings.append(hashlib.blake2b(first.tobytes() + n.to_bytes(8, "little"), digest_size=16).digest())
                     prefixes.append(first.view(np.int64))
                 ends = np.cumsum([0, *map(len, prefixes)])
                 yield pa.record_batch({
-                    "doc_id": part.column("doc_id"), "size": pa.array(sizes, pa.int64()), "signature": _binary(signatures),
-                    "grouping": _binary(groupings),
+                    "doc_id": part.column("doc_id"), "size": pa.array(sizes, pa.int64()), "own": pa.array(own_counts, pa.int64()),
+                    "signature": _binary(signatures), "grouping": _binary(groupings),
                     "prefix": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(prefixes))),
                 })
 
@@ -190,24 +194,36 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, length: int = 5, perce
     members = stage(spark, nodes.join(groups, "grouping").select("node", "head", "size"), "group-members")
 
     heads = groups.select(F.col("head").alias("doc_id"), F.col("grouping").alias("_grouping"))
-    prefixes = sets.select("doc_id", "grouping", "prefix").join(heads, "doc_id").where("grouping = _grouping")
-    postings = prefixes.select(F.col("doc_id").alias("head"), F.explode("prefix").alias("shingle"))
-    ends = postings.groupBy("shingle").agg(F.min("head").alias("first"), F.max("head").alias("last"))
-    ends = stage(spark, ends.where("first < last"), "shared-shingles")
-    shared = stage(spark, postings.join(ends, "shingle"), "shared-postings")
-    sizes = members.where("node = head").select("head", "size")
+    prefixes = sets.select("doc_id", "size", "own", "grouping", "prefix").join(heads, "doc_id").where("grouping = _grouping")
+    postings = prefixes.select(F.col("doc_id").alias("head"), "size", "own", F.posexplode("prefix").alias("place", "shingle"))
+    hub = F.struct("own", "head", "place", "size")
+    hubs = postings.groupBy("shingle").agg(F.min(hub).alias("hub"), F.count("*").alias("_heads")).where("_heads > 1")
+    shared = stage(spark, postings.join(hubs.select("shingle", "hub"), "shingle"), "shared-postings")
+
+    def least_shared(smaller: Column) -> Column:
+        """Shingles that similar sets have in common within their prefixes, by the size of the smaller one."""
+        return F.least(F.lit(SHARED), F.greatest(F.floor(percent * smaller / (100 * EACH)), F.lit(1)))
+
+    def early(size: Column, place: Column, other_size: Column, other_place: Column) -> Column:
+        """Whether the shingle stands early enough in both sets to be among the first that similar sets share.
+
+        What two sets share is at most these first ones and what follows the later of them in either set.
+        """
+        room = least_shared(F.least(size, other_size)) - 1
+        left = F.least(size - place, other_size - other_place) + room
+        return ((100 + percent) * left >= percent * (size + other_size)) & (
+            100 * F.least(size, other_size) >= percent * F.greatest(size, other_size)
+        )
 
     def enough(pairs: DataFrame) -> DataFrame:
-        """Pairs (head, other) of groups, one row for each shingle in common, that can hold similar sets."""
-        pairs = pairs.groupBy("head", "other").count()
-        pairs = pairs.join(sizes, "head").join(sizes.toDF("other", "_size"), "other")
-        larger, smaller = F.greatest("size", "_size"), F.least("size", "_size")
-        least = F.least(F.lit(SHARED), F.greatest(F.floor(percent * smaller / (100 * EACH)), F.lit(1)))
-        return pairs.where((F.col("count") >= least) & (100 * smaller >= percent * larger)).select("head", "other")
-
-    to_ends = shared.select("head", F.explode(F.array_distinct(F.array("first", "last"))).alias("other")).where("head <> other")
+        """Pairs of groups (head, other and their sizes), one row for each early shingle in common, that can hold similar sets."""
+        pairs = pairs.groupBy("head", "other", "size", "other_size").count()
+        return pairs.where(F.col("count") >= least_shared(F.least("size", "other_size"))).select("head", "other")
+
+    near_hub = early(F.col("size"), F.col("place"), F.col("hub.size"), F.col("hub.place")) & (F.col("head") != F.col("hub.head"))
+    to_hubs = shared.where(near_hub).select("head", F.col("hub.head").alias("other"), "size", F.col("hub.size").alias("other_size"))
     within = members.where("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b"))
-    stars = enough(to_ends).join(members, "head").select(F.col("node").alias("a"), F.col("other").alias("b")).union(within)
+    stars = enough(to_hubs).join(members, "head").select(F.col("node").alias("a"), F.col("other").alias("b")).union(within)
     stars = stage(spark, _ordered(stars), "star-pairs")
     links = _similar(spark, stars, docs, length, percent)
 
@@ -215,17 +231,19 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, length: int = 5, perce
     labelled = members.join(classes, "node", "left").select("node", "head", F.coalesce("component", "node").alias("class"))
     labelled = stage(spark, labelled, "labelled-members")
     spans = labelled.groupBy("head").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-    lists = shared.select("shingle", "head").join(spans, "head").join(sizes, "head")
+    lists = shared.select("shingle", "head", "size", "place").join(spans, "head")
     lists = stage(spark, lists, "labelled-postings")
     mixed = lists.groupBy("shingle").agg(F.min("low").alias("_low"), F.max("high").alias("_high")).where("_low < _high")
     rest = stage(spark, lists.join(stage(spark, mixed.select("shingle"), "mixed-shingles"), "shingle"), "mixed-postings")
     x, y = rest.alias("x"), rest.alias("y")
     apart = (
         (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.head") < F.col("y.head"))
-        & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
+        & early(F.col("x.size"), F.col("x.place"), F.col("y.size"), F.col("y.place"))
         & ((F.col("x.low") != F.col("y.low")) | (F.col("x.high") != F.col("y.high")) | (F.col("x.low") != F.col("x.high")))
     )
-    group_pairs = enough(x.join(y, apart).select(F.col("x.head").alias("head"), F.col("y.head").alias("other")))
+    group_pairs = enough(x.join(y, apart).select(
+        F.col("x.head").alias("head"), F.col("y.head").alias("other"), F.col("x.size").alias("size"), F.col("y.size").alias("other_size")
+    ))
     split = spans.where("low < high").select("head", F.col("head").alias("other"))
     left, right = labelled.toDF("a", "head", "class_a"), labelled.toDF("b", "other", "class_b")
     pairs = group_pairs.union(split).join(left, "head").join(right, "other").where("class_a <> class_b AND a <> b")

@@ -84,6 +84,31 @@ def test_copied_text_links_with_a_copy_that_adds_rare_words(spark, percent, shar
     assert {r.doc_id: r.component_id for r in found} == {i: 0 for i in range(10)} | {10: 0 if shared >= 2 * percent else 10}
 
 
+def test_many_copies_around_the_limit_match_all_pairs(spark):
+    """Two texts with 150 copies each, edited so that most pairs are a little less alike than the limit asks."""
+    rng, rows = random.Random(12), []
+    for base in range(2):
+        text = [f"b{base}w{i}" for i in range(260)]
+        for copy in range(150):
+            words = list(text)
+            for at in rng.sample(range(260), rng.randint(1, 9)):
+                words[at] = f"own{base}x{copy}x{at}"
+            rows.append((len(rows), " ".join(words)))
+    sets = [{tuple(w[i : i + 4]) for i in range(len(w) - 3)} for w in (text.split() for _, text in rows)]
+    label = list(range(len(sets)))
+    pairs = [(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    changed = True
+    while changed:
+        changed = False
+        for a, b in pairs:
+            if label[a] != label[b]:
+                label[a] = label[b] = min(label[a], label[b])
+                changed = True
+    assert 10 < len(set(label)) < 280
+    found = near_join.near_duplicates(spark, spark.createDataFrame(rows, "doc_id int, text string"), 4, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(label))
+
+
 def test_repeated_windows_match_a_plain_scan(docs, none):
     seen, wanted = set(), {}
     for i, t in sorted(texts().items()):
