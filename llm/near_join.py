@@ -204,26 +204,21 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, length: int = 5, perce
         """Shingles that similar sets have in common within their prefixes, by the size of the smaller one."""
         return F.least(F.lit(SHARED), F.greatest(F.floor(percent * smaller / (100 * EACH)), F.lit(1)))
 
-    def early(size: Column, place: Column, other_size: Column, other_place: Column) -> Column:
-        """Whether the shingle stands early enough in both sets to be among the first that similar sets share.
+    def early(size: Column, place: Column, other_size: Column, other_place: Column, nth: Column) -> Column:
+        """Whether a common shingle stands early enough in both sets to be the ``nth`` that similar sets share, or one before.
 
-        What two sets share is at most these first ones and what follows the later of them in either set.
+        What two sets share is at most those and what follows the later of them in either set.
         """
-        room = least_shared(F.least(size, other_size)) - 1
-        left = F.least(size - place, other_size - other_place) + room
+        left = F.least(size - place, other_size - other_place) + nth - 1
         return ((100 + percent) * left >= percent * (size + other_size)) & (
             100 * F.least(size, other_size) >= percent * F.greatest(size, other_size)
         )
 
-    def enough(pairs: DataFrame) -> DataFrame:
-        """Pairs of groups (head, other and their sizes), one row for each early shingle in common, that can hold similar sets."""
-        pairs = pairs.groupBy("head", "other", "size", "other_size").count()
-        return pairs.where(F.col("count") >= least_shared(F.least("size", "other_size"))).select("head", "other")
-
-    near_hub = early(F.col("size"), F.col("place"), F.col("hub.size"), F.col("hub.place")) & (F.col("head") != F.col("hub.head"))
-    to_hubs = shared.where(near_hub).select("head", F.col("hub.head").alias("other"), "size", F.col("hub.size").alias("other_size"))
+    needed = least_shared(F.least("size", "hub.size"))
+    near_hub = early(F.col("size"), F.col("place"), F.col("hub.size"), F.col("hub.place"), needed) & (F.col("head") != F.col("hub.head"))
+    to_hubs = shared.where(near_hub).groupBy("head", F.col("hub.head").alias("other")).agg(F.count("*").alias("both"), F.first(needed).alias("needed"))
     within = members.where("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b"))
-    stars = enough(to_hubs).join(members, "head").select(F.col("node").alias("a"), F.col("other").alias("b")).union(within)
+    stars = to_hubs.where("both >= needed").join(members, "head").select(F.col("node").alias("a"), F.col("other").alias("b")).union(within)
     stars = stage(spark, _ordered(stars), "star-pairs")
     links = _similar(spark, stars, docs, length, percent)
 
@@ -238,12 +233,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, length: int = 5, perce
     x, y = rest.alias("x"), rest.alias("y")
     apart = (
         (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.head") < F.col("y.head"))
-        & early(F.col("x.size"), F.col("x.place"), F.col("y.size"), F.col("y.place"))
+        & early(F.col("x.size"), F.col("x.place"), F.col("y.size"), F.col("y.place"), F.lit(1))
         & ((F.col("x.low") != F.col("y.low")) | (F.col("x.high") != F.col("y.high")) | (F.col("x.low") != F.col("x.high")))
     )
-    group_pairs = enough(x.join(y, apart).select(
-        F.col("x.head").alias("head"), F.col("y.head").alias("other"), F.col("x.size").alias("size"), F.col("y.size").alias("other_size")
-    ))
+    group_pairs = x.join(y, apart).select(F.col("x.head").alias("head"), F.col("y.head").alias("other")).distinct()
+    fronts = prefixes.select(F.col("doc_id").alias("head"), "size", "prefix")
+    group_pairs = group_pairs.join(fronts, "head").join(fronts.toDF("other", "_size", "_prefix"), "other")
+    in_both = F.size(F.array_intersect("prefix", "_prefix"))
+    group_pairs = group_pairs.where(in_both >= least_shared(F.least("size", "_size"))).select("head", "other")
     split = spans.where("low < high").select("head", F.col("head").alias("other"))
     left, right = labelled.toDF("a", "head", "class_a"), labelled.toDF("b", "other", "class_b")
     pairs = group_pairs.union(split).join(left, "head").join(right, "other").where("class_a <> class_b AND a <> b")
