@@ -28,6 +28,7 @@ LISTS = 3  # of insulting stems, each stem in all but one
 LABELLERS = len(SHAPES) + LISTS
 STEM = 4
 LABELLED_ROWS, TRAINING_ROWS = 20_000, 10_000
+TELLING = 8  # times as frequent in toxic documents as in others, for a stem to count as insulting
 FEATURES = 1 << 20
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"*$&%#!|@~^=+<>_", np.uint8))
 CAPITALS = (np.arange(256) >= 65) & (np.arange(256) <= 90)
@@ -114,7 +115,7 @@ def insulting_stems(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROW
     stems = texts.mapInArrow(count, "stem bigint, toxic bigint, fine bigint").groupBy("stem").agg(
         F.sum("toxic").alias("toxic"), F.sum("fine").alias("fine")
     )
-    telling = (F.col("toxic") >= 8) & (F.col("toxic") * (fine + 1) > 20 * (F.col("fine") + 0.5) * (toxic + 1))
+    telling = (F.col("toxic") >= 8) & (F.col("toxic") * (fine + 1) > TELLING * (F.col("fine") + 0.5) * (toxic + 1))
     found = stems.where(telling).select("stem").toPandas()["stem"]  # fewer than the words of the labelled rows
     return np.sort(found.to_numpy(np.int64).view(np.uint64))
 

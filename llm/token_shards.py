@@ -48,8 +48,8 @@ class Encoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @classmethod
     def of_worker(cls, path: str) -> Encoder:
@@ -65,12 +65,15 @@ class Encoder:
         for text in texts:
             text = text or ""
             pieces.append([text] if WIDE.search(text) else text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text])
-        new = list({piece for own in pieces for piece in own if piece not in self.known})
+        unseen = {piece for own in pieces for piece in own if piece not in self.known}
+        again = unseen & self.older.keys()
+        self.known.update((piece, self.older[piece]) for piece in again)
+        new = list(unseen - again)
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self.known.update(zip(new, [np.array(x.ids, np.uint32).tobytes() for x in found]))
         out = [b"".join([self.known[piece] for piece in own]) for own in pieces]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+        if len(self.known) > KNOWN_WORDS:  # words in use move back from the older half, others are forgotten
+            self.known, self.older = {}, self.known
         return out
 
 

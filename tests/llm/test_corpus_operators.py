@@ -216,7 +216,32 @@ def test_each_page_keeps_its_own_article():
     direct = [page(f"<article><p>{line(i)}</p></article>" if i else f"<article>{line(i)}</article>") for i in range(10)]
     assert wrappers.extract(direct) == [line(i) for i in range(10)]
     byline = [page(f"<article><p>{'By our staff' if i else 'A first paragraph'}</p><p>{line(i)}</p></article>") for i in range(10)]
-    assert wrappers.extract(byline) == [f"A first paragraph {line(0)}", *map(line, range(1, 10))]
+    assert wrappers.extract(byline) == [f"A first paragraph {line(0)}", *(f"By our staff {line(i)}" for i in range(1, 10))]
+
+
+def test_a_marked_article_stays_whole():
+    """Invented pages: equal articles, fixed headings, telling class names, deep menus and very many siblings."""
+    page = lambda inner: f"<nav>Menu</nav>{inner}<footer>Foot</footer>"
+    assert wrappers.extract([page("<article><p>The same words</p></article>")] * 6) == ["The same words"] * 6
+    assert wrappers.extract([page("<div><p>The same words</p></div>")] * 6) == ["The same words"] * 6
+    fixed = [page(f"<article><h2>Results</h2><p>Number {i}</p></article>") for i in range(9)]
+    assert wrappers.extract(fixed) == [f"Results Number {i}" for i in range(9)]
+    for opening in ("<div class='content has-sidebar'><article>", "<div><article class='post category-search'>", "<div class='sidebar'><article>"):
+        pages = [page(f"{opening}<p>Text {i}</p><div class='share-buttons'>Share</div></article></div>") for i in range(6)]
+        assert wrappers.extract(pages) == [f"Text {i}" for i in range(6)]
+    comments = "<div class='comments'><article class='comment'>I agree</article></div><aside><article>Other news</article></aside>"
+    assert wrappers.extract([page(f"<article>Text {i}</article>{comments}") for i in range(6)]) == [f"Text {i}" for i in range(6)]
+    deep = "<div>" * 150 + "<nav>Deep menu</nav><p>Deep text</p>" + "</div>" * 150
+    assert wrappers.extract([page(f"<article>{deep}</article>")]) == ["Deep text"]
+    rows = ["".join(f"<{'p' if (i + k) % 3 else 'h2'}>{i}</p>" for i in range(20_000)) for k in range(2)]
+    assert wrappers.extract([f"<article>{r}</article>" for r in rows]) == [" ".join(map(str, range(20_000)))] * 2
+
+
+def test_pages_of_a_host_do_not_depend_on_where_blocks_end(spark):
+    """66 invented pages without an article element: two more than a block holds."""
+    rows = [(i, f"http://h.org/{i}", f"<div>Welcome</div><div><p>Words {chr(97 + i % 26) * (i + 5)}</p><p>Thanks for reading</p></div>") for i in range(66)]
+    got = wrappers.main_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Words {chr(97 + i % 26) * (i + 5)}" for i in range(66)}
 
 
 def test_training_sample_is_bounded_with_many_copies(spark, monkeypatch):
