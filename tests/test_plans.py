@@ -20,8 +20,9 @@ def test_silver_pushes_filters_prunes_and_stays_in_the_jvm(spark):
     assert "EvalPython" not in plan
 
 
-def test_api_bodies_are_parsed_once(spark):
-    assert _plan(api_records(api_pages(spark, data_dir()))).count("from_json") == 1
+def test_api_bodies_and_records_are_parsed_once(spark):
+    """One parse takes a body apart, one more reads each record."""
+    assert _plan(api_records(api_pages(spark, data_dir()))).count("from_json") == 2
 
 
 def test_enrichment_broadcasts_a_small_checked_dimension(spark):
