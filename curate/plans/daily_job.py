@@ -15,16 +15,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curate.functions.numbers import exact_sum
 from curate.operators.cleanse import (
     SILVER_SCHEMA,
     api_newest_first,
+    cleanse_orders,
     database_newest_first,
     file_newest_first,
     map_columns,
 )
 from curate.operators.marts import GOLD_SCHEMA, daily_revenue
 from curate.operators.quality import quality_report
-from curate.plans.batch import BatchOutcome, run_batch, stage_silver
+from curate.plans.batch import BatchOutcome, QualityGateFailed, run_batch, stage_silver
 from curate.plans.feeds import api_pages, database_silver, order_drops, order_rows
 from curate.plans.sql_fragments import (
     API_RECORDS_CTE,
@@ -168,19 +170,25 @@ SHOP_COLUMNS = {
 
 
 def revenue_of_shop(spark: SparkSession, orders: DataFrame, mapping: Mapping[str, str], root: str) -> DataFrame:
-    """Run the daily job on an orders table with other column names; ``mapping`` gives them by standard name.
+    """Cleanse, gate and sum an orders table with other column names; ``mapping`` gives them by standard name.
 
-    Silver and gold are written under ``root``. Returns orders and revenue per
-    order day. Amounts of any sign pass the gate, a repeated or missing key does not.
+    Silver and gold are written under ``root``, and gold (orders and revenue per
+    order day) is returned. They have no folder per day, since a shop's whole history
+    spans thousands of days of few orders. A repeated or missing key fails the gate:
+    the batch stays in quarantine and nothing is published. Amounts of any sign pass.
     """
     zones = ZonePaths.under(root)
-    run_batch(
-        spark, map_columns(orders, mapping), [F.col("order_ts").desc(), F.col("amount").desc_nulls_last()],
-        source_system="shop", run_ts=run_timestamp(), silver_path=zones.silver, gold_path=zones.gold,
-        quarantine_path=zones.quarantine, amount_min=float("-inf"), min_rows=0,
-    )
-    counts = read_partitioned(spark, zones.silver, SILVER_SCHEMA).groupBy("order_date").agg(F.count("*").alias("orders"))
-    return counts.join(read_partitioned(spark, zones.gold, GOLD_SCHEMA), "order_date").select("order_date", "orders", "daily_revenue")
+    newest_first = [F.col("order_ts").desc(), F.col("amount").desc_nulls_last()]
+    silver = cleanse_orders(map_columns(orders, mapping), newest_first, source_system="shop", run_ts=run_timestamp())
+    staged = stage_silver(spark, silver)
+    metrics = quality_report(staged, amount_min=float("-inf"), min_rows=0).first().asDict()
+    if not metrics["passed"]:
+        staged.write.parquet(zones.quarantine)
+        raise QualityGateFailed(metrics)
+    staged.write.parquet(zones.silver)
+    gold = staged.groupBy("order_date").agg(F.count("*").alias("orders"), exact_sum(F.col("amount")).alias("daily_revenue"))
+    gold.write.parquet(zones.gold)
+    return spark.read.parquet(zones.gold)
 
 
 def mapped_orders_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
