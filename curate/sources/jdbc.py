@@ -18,11 +18,15 @@ def slice_predicates(column: str, low: int, high: int, slices: int) -> list[str]
     if high <= low:
         return [f"{column} > {low} AND {column} <= {high}"]
     slices = max(1, min(slices, high - low))
-    step = (high - low) / slices
-    bounds = [low + round(step * i) for i in range(slices)] + [high]
+    bounds = [low + (high - low) * i // slices for i in range(slices + 1)]
     return [f"{column} > {a} AND {column} <= {b}" for a, b in zip(bounds, bounds[1:]) if b > a]
 
 
+def whole_table_predicates(column: str, least: int, greatest: int, slices: int) -> list[str]:
+    """Slices that together hold every row of a table once, rows without a value in ``column`` in one of their own."""
+    return [*slice_predicates(column, least - 1, greatest, slices), f"{column} IS NULL"]
+
+
 def connection_properties(user: str = "", password: str = "", fetch_size: int = DEFAULT_FETCH_SIZE,
                           driver: str | None = None) -> dict:
     """JDBC reader properties; credentials are passed in, never stored."""
@@ -49,7 +53,7 @@ def read_table_sliced(
 ) -> DataFrame:
     """Read a whole table with its own column types, in ``slices`` parallel ranges of ``column``."""
     lo, hi = column_bounds(spark, url, table, column, properties)
-    return spark.read.jdbc(url, table, predicates=slice_predicates(column, lo - 1, hi, slices), properties=properties)
+    return spark.read.jdbc(url, table, predicates=whole_table_predicates(column, lo, hi, slices), properties=properties)
 
 
 def read_increment(

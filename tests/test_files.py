@@ -10,11 +10,22 @@ from pyspark.sql.types import StructType
 
 from curate.session import scratch_path
 from curate.sources.files import discover_types, read_csv_discovered, read_versions
+from curate.sources.jdbc import whole_table_predicates
 from curate.sources.lines import load_lines, read_numbered_lines, split_malformed
 
 NOW = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
+@pytest.mark.parametrize("values", [[5], [1, 2, 3, None], [2**60 + i for i in range(0, 3000, 7)] + [None, None], [None]])
+@pytest.mark.parametrize("slices", [1, 3, 8])
+def test_table_slices_hold_every_row_once(spark, values, slices):
+    table = spark.createDataFrame([(v,) for v in values], "seq bigint").coalesce(1)
+    known = [v for v in values if v is not None] or [0]
+    parts = whole_table_predicates("seq", min(known), max(known), slices)
+    found = table.select(sum(F.coalesce(F.expr(p), F.lit(False)).cast("int") for p in parts).alias("n")).collect()
+    assert [r.n for r in found] == [1] * len(values) and len(parts) <= slices + 1
+
+
 def test_one_odd_value_decides_a_column_type(spark):
     values = {
         "whole": ("7", "-12", "bigint"), "number": ("7", "1.5e3", "double"), "time": ("2025-01-01", "2025-01-01T10:00:00Z", "timestamp"),
