@@ -39,7 +39,7 @@ def enrich_with_dimension(
 
 
 def status_rule_lookup(statuses: DataFrame, rules: DataFrame) -> DataFrame:
-    """Map each distinct status to ``status_group`` and ``counts_as_revenue``.
+    """Map each distinct status to ``status_group``, ``counts_as_revenue`` and ``rule_found``.
 
     The status is folded (NFKC, stripped, upper case) and matched against the
     rule codes in ``rule_rank`` order; the first match wins. A status without a
@@ -59,11 +59,12 @@ def status_rule_lookup(statuses: DataFrame, rules: DataFrame) -> DataFrame:
         "status",
         F.coalesce(F.col("_rule.status_group"), F.lit("unknown")).alias("status_group"),
         F.coalesce(F.col("_rule.counts_as_revenue"), F.lit(False)).alias("counts_as_revenue"),
+        F.col("_rule").isNotNull().alias("rule_found"),
     )
 
 
 def apply_status_rules(orders: DataFrame, rules: DataFrame, statuses: DataFrame | None = None) -> DataFrame:
-    """Add ``status_group`` and ``counts_as_revenue`` to every order from ordered status rules.
+    """Add ``status_group``, ``counts_as_revenue`` and ``rule_found`` to every order from ordered status rules.
 
     The lookup holds one row per distinct status value; adaptive execution
     broadcasts it once its actual size is known, so the orders are not
@@ -78,5 +79,6 @@ def apply_status_rules(orders: DataFrame, rules: DataFrame, statuses: DataFrame
         {
             "status_group": F.coalesce(F.col("status_group"), F.lit("unknown")),
             "counts_as_revenue": F.coalesce(F.col("counts_as_revenue"), F.lit(False)),
+            "rule_found": F.coalesce(F.col("rule_found"), F.lit(False)),
         }
     )

@@ -8,13 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curate.functions.numbers import exact_sum, parse_decimal_text
+from curate.functions.numbers import exact_sum
 from curate.functions.text import clean_country, clean_email, nfc_name
-from curate.functions.times import parse_time_text, utc_day_text
-from curate.operators.cleanse import cleanse_orders
+from curate.functions.times import utc_day_text
 from curate.operators.components import connected_components
 from curate.operators.enrich import apply_status_rules, enrich_with_dimension
 from curate.operators.marts import daily_kpis, daily_revenue, trailing_sum_by_day
+from curate.operators.merge import merge_feeds, unify_feeds
 from curate.plans import feeds
 from curate.plans.feeds import api_silver, database_silver, file_silver
 from curate.plans.sql_fragments import (
@@ -29,7 +29,7 @@ from curate.plans.sql_fragments import (
     utc_day_sql,
 )
 from curate.session import run_timestamp, scratch_path
-from curate.sources.api import api_raw_orders, api_records
+from curate.sources.api import api_records
 
 CUSTOMER_ATTRIBUTES = ("segment", "country_code", "is_active")
 
@@ -349,24 +349,7 @@ FEED_PREFERENCE = {"rdbms": 0, "api": 1, "file": 2}
 
 def unified_raw_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All three feeds in one raw layout with a common version time and tie-breakers."""
-    db = feeds.order_rows(spark, tables_dir).select(
-        "order_id", "customer_id", "order_ts", "amount", "status",
-        F.lit("rdbms").alias("source_system"), F.col("updated_at").alias("_version_ts"),
-        F.col("change_seq").alias("_seq"), F.lit(None).cast("string").alias("_file"), F.lit(None).cast("bigint").alias("_line"),
-    )
-    api = api_raw_orders(feeds.api_pages(spark, tables_dir)).select(
-        "order_id", "customer_id", parse_time_text(F.col("order_ts")).alias("order_ts"), "amount", "status",
-        F.lit("api").alias("source_system"), F.col("updated_at").alias("_version_ts"),
-        F.col("page_id").alias("_seq"), F.lit(None).cast("string").alias("_file"), F.col("record_no").cast("bigint").alias("_line"),
-    )
-    files = feeds.order_drops(spark, tables_dir).select(
-        "order_id", "customer_id", parse_time_text(F.col("order_ts")).alias("order_ts"),
-        F.col("amount"), "status",
-        F.lit("file").alias("source_system"), F.col("landed_at").alias("_version_ts"),
-        F.lit(None).cast("bigint").alias("_seq"), F.col("file_name").alias("_file"), F.col("line_no").alias("_line"),
-    )
-    files = files.withColumn("amount", parse_decimal_text(F.col("amount")))
-    return db.unionByName(api).unionByName(files)
+    return unify_feeds(feeds.order_rows(spark, tables_dir), feeds.api_pages(spark, tables_dir), feeds.order_drops(spark, tables_dir))
 
 
 def multi_source_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -375,18 +358,7 @@ def multi_source_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFram
     The newest version across feeds wins (ties prefer database, then API, then
     file, then the feed's own order).
     """
-    raw = unified_raw_orders(spark, tables_dir).withColumn(
-        "_feed_rank",
-        F.when(F.col("source_system") == "rdbms", 0).when(F.col("source_system") == "api", 1).otherwise(2),
-    ).withColumn("ingestion_ts", F.lit(run_timestamp()).cast("timestamp"))
-    newest_first = [
-        F.col("_version_ts").desc_nulls_last(),
-        F.col("_feed_rank").asc(),
-        F.col("_seq").desc_nulls_last(),
-        F.col("_file").desc_nulls_last(),
-        F.col("_line").desc_nulls_last(),
-    ]
-    silver = cleanse_orders(raw, newest_first, keep=("_version_ts", "_feed_rank", "_seq", "_file", "_line"))
+    silver = merge_feeds(unified_raw_orders(spark, tables_dir), run_timestamp())
     return silver.groupBy("order_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"), exact_sum(F.col("amount")).alias("daily_revenue")
     )

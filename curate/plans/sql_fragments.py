@@ -47,6 +47,15 @@ def exact_sum_sql(expr: str) -> str:
     return f"CAST(sum(CAST({expr} AS DECIMAL(18,2))) AS DOUBLE)"
 
 
+_ASCII = "".join(chr(c) for c in range(0x21, 0x7F) if chr(c) != "'")
+_FULL_WIDTH = "".join(chr(ord(c) + 0xFEE0) for c in _ASCII)
+
+
+def status_code_sql(expr: str) -> str:
+    """SQL for the code a status rule is matched with: full-width letters as ASCII, no outer white space, upper case."""
+    return f"upper(regexp_replace(translate({expr}, '{_FULL_WIDTH}', '{_ASCII}'), '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'))"
+
+
 # Silver from the relational feed.
 DATABASE_SILVER_CTE = f"""
 silver AS (
