@@ -6,7 +6,8 @@ words and, by a random bit for each step and word, stays or moves on; close
 sequences give embeddings that agree in most places. Keys made of a few sampled
 places find candidates among windows of the item's size; the number of walks is
 raised until edited copies of the items are found with the wanted recall. Every
-candidate is then checked by its exact edit distance.
+candidate is then checked by its exact edit distance. Items of a few words, which
+allow hardly an edit, are found as exact runs of words instead.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from curate.session import table_path
 from llm.words import folded, mix, runs_of, slices, words_of
 
 ITEMS_PER_BLOCK = 5_000
-LEAST_WORDS = 8
+LEAST_WORDS = 8  # of an item that may be edited
+MOST_WALKS = 256
 SAMPLES, PLACES, STRETCH = 4, 4, 3
 GOLD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -67,8 +69,16 @@ class Benchmark:
 
     def __init__(self, ids: list, texts: list[str | None], percent: int, recall: float):
         hashes, _, _, first = words_of(folded(pa.array(texts, pa.string())))
-        items = [(i, hashes[a:b]) for i, a, b in zip(ids, first[:-1], first[1:]) if b - a >= LEAST_WORDS]
-        self.ids, self.items = [i for i, _ in items], [w for _, w in items]
+        every = [(i, hashes[a:b]) for i, a, b in zip(ids, first[:-1], first[1:]) if b > a]
+        items = [(i, w) for i, w in every if len(w) >= LEAST_WORDS]
+        short = [(i, w) for i, w in every if len(w) < LEAST_WORDS]
+        self.ids, self.items = [i for i, _ in items + short], [w for _, w in items]
+        self.short = {}  # by length the sorted hashes of short items, and their numbers
+        for length in {len(w) for _, w in short}:
+            own = np.array([len(items) + k for k, (_, w) in enumerate(short) if len(w) == length])
+            runs = np.concatenate([runs_of(short[k - len(items)][1], length) for k in own])
+            order = np.argsort(runs, kind="stable")
+            self.short[length] = runs[order], own[order]
         self.sizes = np.array([len(w) for w in self.items], np.int64)
         self.edits = self.sizes * percent // 100
         self.triples = np.zeros(1 << 20, np.uint64)  # for each hash the sizes, as bits, of the items that have it
@@ -87,7 +97,10 @@ class Benchmark:
         return embedding_keys(np.concatenate(sequences), starts, self.sizes, walks or self.walks)
 
     def _walks(self, recall: float, trials: int = 5) -> int:
-        """As many walks as it takes to find copies of the items with the most edits allowed."""
+        """As many walks as it takes to find copies of the items with the most edits allowed.
+
+        Raises ValueError if MOST_WALKS walks don't reach the recall.
+        """
         rng, walks = np.random.default_rng(7), 2
         edited = []
         for _ in range(trials):
@@ -100,12 +113,12 @@ class Benchmark:
         sized = np.tile(self.sizes, trials)
         edited = [np.append(w, np.zeros(max(0, n - len(w)), np.uint64))[:n] for w, n in zip(edited, sized)]
         starts = np.cumsum(sized) - sized
-        while walks < 32:
+        while walks <= MOST_WALKS:
             own = np.tile(self._keys(self.items, walks), (trials, 1))
             if (embedding_keys(np.concatenate(edited), starts, sized, walks) == own).any(axis=1).mean() >= recall:
-                break
-            walks += 2
-        return walks
+                return walks
+            walks += max(2, walks // 16 * 2)
+        raise ValueError(f"recall {recall} is out of reach with so many edits; allow fewer for each 100 words")
 
     def windows(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and sizes of windows that hold enough word triples of the items of that size to be close to one.
@@ -127,8 +140,26 @@ class Benchmark:
                 sizes.append(np.full(len(starts[-1]), n, np.int64))
         return np.concatenate(starts), np.concatenate(sizes)
 
+    def exact_runs(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """Short items found word for word, each at its first place in a text; laid out like :meth:`search`."""
+        for length, (known, items) in self.short.items():
+            runs = runs_of(words, length)
+            low, high = np.searchsorted(known, runs), np.searchsorted(known, runs, side="right")
+            start = np.flatnonzero(high > low)
+            text = np.searchsorted(first, start, side="right") - 1
+            start, text = (x[start + length <= first[text + 1]] for x in (start, text))
+            times = high[start] - low[start]  # equal items are all found
+            which = np.repeat(low[start] - np.cumsum(times) + times, times) + np.arange(times.sum())
+            found = np.stack([np.repeat(text, times), items[which]], axis=1)
+            found, at = np.unique(found, axis=0, return_index=True)
+            for (text_no, item), begin in zip(found.tolist(), np.repeat(start, times)[at].tolist()):
+                yield text_no, item, 0, begin - int(first[text_no]), begin - int(first[text_no]) + length
+
     def search(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(text number, item number, distance, start, end) of the closest stretch for each text and item found."""
+        yield from self.exact_runs(words, first)
+        if not self.items or len(words) < LEAST_WORDS:
+            return
         starts, sizes = self.windows(words, first)
         found = set()
         for a in range(0, len(starts), 20_000):
@@ -166,8 +197,8 @@ def find_benchmark(
     edits), start_word and end_word (of the closest stretch). Words ignore the case
     of A-Z and ASCII punctuation. At most ``percent`` edits for 100 words of the item
     are allowed. Items are searched in blocks of ITEMS_PER_BLOCK, each over all
-    documents; those under LEAST_WORDS words, or null, are too common to tell and
-    match nothing. A null or empty text holds nothing; repeated documents return
+    documents. Those under LEAST_WORDS words are found without edits only; those
+    without words, or null, match nothing. A null or empty text holds nothing; repeated documents return
     repeated rows; other columns are ignored.
     """
     id_type, item_type = dict(docs.dtypes)["doc_id"], dict(benchmark.dtypes)["item_id"]
@@ -184,7 +215,7 @@ def find_benchmark(
             for batch in batches:
                 for part in slices(batch, "text"):
                     words, _, _, first = words_of(folded(part.column("text")))
-                    hits = list(own.search(words, first)) if own.items and len(words) >= LEAST_WORDS else []
+                    hits = list(own.search(words, first))
                     if hits:
                         text, item, distance, start, end = zip(*hits)
                         yield pa.record_batch({
@@ -197,13 +228,17 @@ def find_benchmark(
     return result
 
 
-def clean_documents(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item is found; rows without a doc_id are judged by their text too."""
-    rows = docs.withColumn("_text", F.xxhash64("text"))
-    keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("_text")).alias("doc_id"), "text")
-    found = find_benchmark(spark, keyed, benchmark).select("doc_id.*").distinct()
-    same = rows["doc_id"].eqNullSafe(found["doc_id"]) & (rows["_text"] == found["_text"])
-    return rows.join(found, same, "left_anti").select(*docs.columns)
+def clean_documents(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, least_words: int = 4) -> DataFrame:
+    """The rows of ``docs`` in which no benchmark item is found; rows without a doc_id are judged by their text too.
+
+    Items under ``least_words`` words are everyday phrases, whose presence doesn't tell
+    that a document was copied from the benchmark; they remove nothing.
+    """
+    keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
+    found = find_benchmark(spark, keyed, benchmark).where(F.col("distance") + F.col("end_word") - F.col("start_word") >= least_words)
+    found = found.select("doc_id.*").distinct()
+    same = docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
+    return docs.join(found, same, "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from curate.session import table_path
 from llm.words import BASE, BYTE_VALUES, mix, slices, text_bytes
 
 ORDERS = 6  # up to five characters of context
-CELLS = 1 << 18  # of each order's table, however many URLs there are
+LEAST_BITS = 12  # of a cell's number; more contexts in the URLs get more cells
 SMOOTHING = 4.0
 HELD_OUT = 10
 DIGITS = np.where((np.arange(256) >= 48) & (np.arange(256) <= 57), 48, np.arange(256)).astype(np.uint8)
@@ -52,8 +52,8 @@ def apply_rules(host: Column, path: Column, rules: list[tuple[str, str, str]]) -
     return rule, verdict
 
 
-def _cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each character its text, and by order its cells of context and of context with character."""
+def _keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each character its text, and by order the hashes of its context and of context with character."""
     data, offsets = text_bytes(texts)
     size = np.diff(offsets)
     pad = ORDERS - 1
@@ -66,21 +66,28 @@ def _cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if order:
             context = context * BASE + BYTE_VALUES[padded[at - order]] + np.uint64(order)
         for key, out in ((context, contexts), (context * BASE + BYTE_VALUES[padded[at]] + np.uint64(7), pairs)):
-            out.append((mix(key + np.uint64(order)) >> np.uint64(46)).astype(np.int64) + order * CELLS)
+            out.append(mix(key + np.uint64(order)))
     return owner, np.array(contexts), np.array(pairs)
 
 
+def _cells(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Hashes, a row for each order, as cells of one table with ``2 ** bits`` for each order."""
+    return (keys >> np.uint64(64 - bits)).astype(np.int64) + (np.arange(ORDERS) << bits)[:, None]
+
+
 @dataclass
 class UrlModel:
     """Counts of contexts and of contexts with the next character, for rejected (0) and accepted (1) URLs."""
 
     contexts: np.ndarray
     pairs: np.ndarray
+    bits: int
     threshold: float = 0.0
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Log likelihood per character under the accepted model less that under the rejected one."""
-        owner, contexts, pairs = _cells(texts)
+        owner, *keys = _keys(texts)
+        contexts, pairs = (_cells(k, self.bits) for k in keys)
         chances = []
         for side in (0, 1):
             chance = np.full(len(owner), 1 / 256)
@@ -92,25 +99,42 @@ class UrlModel:
         return total / np.maximum(np.bincount(owner, minlength=len(texts)), 1)
 
 
+def table_bits(known: DataFrame) -> int:
+    """Bits for at least two cells to each distinct longest context with its next character."""
+
+    def longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "address", 1 << 20):
+                yield pa.record_batch({"key": np.unique(_keys(part.column("address"))[2][-1]).view(np.int64)})
+
+    distinct = known.mapInArrow(longest, "key bigint").agg(F.approx_count_distinct("key", 0.02)).first()[0]
+    return max(LEAST_BITS, (2 * distinct).bit_length())
+
+
 def train(known: DataFrame) -> UrlModel:
-    """Train on all rows of (address, accepted) but each tenth address, which calibrates the threshold."""
+    """Train on all rows of (address, accepted) but each tenth address, which calibrates the threshold.
+
+    The table of counts grows with the distinct contexts in the addresses, not with their number.
+    """
+    bits = table_bits(known)
+    cells = ORDERS << bits
     held = F.pmod(F.xxhash64("address"), F.lit(HELD_OUT)) == 0
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "address", 1 << 20):
-                owner, contexts, pairs = _cells(part.column("address"))
+                owner, *keys = _keys(part.column("address"))
                 accepted = part.column("accepted").to_numpy(zero_copy_only=False)[owner].astype(np.int64)
-                for kind, cells in enumerate((contexts, pairs)):
-                    codes = ((np.int64(kind) * ORDERS * CELLS + cells) * 2 + accepted).ravel()
+                for kind, own in enumerate(keys):
+                    codes = ((np.int64(kind) * cells + _cells(own, bits)) * 2 + accepted).ravel()
                     codes, n = np.unique(codes, return_counts=True)
                     yield pa.record_batch({"cell": codes, "n": n})
 
     counts = known.where(~held).mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(4 * ORDERS * CELLS)  # bounds the rows above, too
+    table = np.zeros(4 * cells, np.float32)  # bounds the rows above, too
     table[counts["cell"].to_numpy()] = counts["n"].to_numpy()
-    contexts, pairs = table.reshape(2, ORDERS * CELLS, 2).transpose(0, 2, 1).astype(np.float32)
-    model = UrlModel(contexts, pairs)
+    contexts, pairs = table.reshape(2, cells, 2).transpose(0, 2, 1)
+    model = UrlModel(contexts, pairs, bits)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -183,6 +184,36 @@ def test_benchmark_items_are_found_with_edits(spark, docs):
     assert {(r.doc_id, r.item_id, r.distance) for r in found} == {(1, 5, 0), (2, 5, 2)}
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark, docs):
+    texts = ["Who wrote the first one?", "so: who wrote THE first one... who wrote the first one", "who wrote the", "first one who wrote", None, "yes", ""]
+    items = [(1, "who wrote the first one"), (2, "Who wrote the first one?"), (3, "yes"), (4, "the first"), (5, " "), (6, None)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    found = {(r.doc_id, r.item_id, r.distance, r.start_word, r.end_word) for r in decontaminate.find_benchmark(spark, rows, benchmark).collect()}
+    exact = {(d, i, 0, s, s + 5) for d, s in ((0, 0), (1, 1)) for i in (1, 2)}
+    assert found == exact | {(0, 4, 0, 2, 4), (1, 4, 0, 3, 5), (5, 3, 0, 0, 1)}
+    extra = rows.selectExpr("*", "doc_id AS _text", "text AS text_hash")
+    left = decontaminate.clean_documents(spark, extra, benchmark)
+    assert left.columns == extra.columns and {(r.doc_id, r._text, r.text_hash) for r in left.collect()} == {(i, i, texts[i]) for i in range(2, 7)}
+
+
+def test_most_edited_benchmark_items_are_found(spark):
+    rng = random.Random(12)
+    words = [f"v{i}" for i in range(5000)]
+    items, rows = {}, []
+    for i in range(150):
+        items[i] = own = rng.choices(words, k=rng.randrange(10, 60))
+        edited = list(own)
+        for at in rng.sample(range(1, len(own) - 1), len(own) // 5):
+            edited[at] = f"new{at}"
+        rows.append((i, " ".join([*rng.choices(words, k=40), *edited, *rng.choices(words, k=40)])))
+    found = decontaminate.find_benchmark(
+        spark, spark.createDataFrame(rows, "doc_id int, text string"),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id int, text string"),
+    ).collect()
+    assert all(r.doc_id == r.item_id and r.distance <= len(items[r.item_id]) // 5 for r in found) and len(found) >= 0.9 * len(items)
+
+
 def test_url_rules_and_models(spark):
     urls = ["http://A.com/x?q", "https://m.example.com/en/1", "http://www.example.com/en/1", "ftp://s.net/fr/", "nothing", None]
     rows = [(i, u) for i, u in enumerate(urls)] + [(10 + i, f"http://h{i % 9}.net/{'fr' if i % 2 else 'zz'}/{i}") for i in range(60)]
@@ -191,7 +222,21 @@ def test_url_rules_and_models(spark):
     assert got[0] == ("a.com", "/x", "com/", "allow") and got[1][2:] == ("example.com/en/", "block")
     assert got[2][2:] == ("www.example.com/en/", "allow") and got[3][2:] == ("net/fr/", "block")
     assert got[4] == got[5] == ("", "", None, "allow")
-    assert len(got) == len(rows) and got[201][3] == "allow"
+    assert len(got) == len(rows) and got[201][3] == "allow" and got[200][3] == "block"
+
+
+def test_url_models_tell_held_out_addresses_apart_and_grow(spark):
+    rng = random.Random(6)
+    kinds = {True: ["news", "science", "history", "travel"], False: ["casino", "bonus", "poker", "jackpot"]}
+    make = lambda good: f"{rng.choice(kinds[good])}{rng.choice('abcdefgh')}.org/{rng.choice(kinds[good])}/{rng.randrange(999)}"
+    rows = [(make(good), good) for good in (True, False) for _ in range(400)]
+    known = spark.createDataFrame(rows, "address string, accepted boolean")
+    model = url_filter.train(known)
+    new = [(make(good), good) for good in (True, False) for _ in range(200)]
+    scores = model.scores(pa.array([a for a, _ in new]))
+    assert np.mean((scores >= model.threshold) == np.array([g for _, g in new])) >= 0.95
+    varied = spark.createDataFrame([("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=60)), True) for _ in range(800)], known.schema)
+    assert url_filter.table_bits(varied) > url_filter.table_bits(known)
 
 
 def test_page_text_without_template(spark):
