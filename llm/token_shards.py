@@ -10,11 +10,12 @@ row of a Parquet table, which any executor can read.
 from __future__ import annotations
 
 import os
-import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,59 +24,116 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from curate.session import scratch_path, table_path
-from llm.words import mix, slices
+from llm.words import mix, slices, text_bytes
 
-WIDE = re.compile(r" \s")
 END = 2
 SHARD_TOKENS = 1 << 20
 SYMBOLS = 1 << 16  # symbols are stored in two bytes, or in four if a shard's ids alone need more
 LEAST_USES = 12
 ROUNDS = 8
-KNOWN_WORDS = 400_000
+KNOWN_PIECES = 400_000
+ENCODERS: dict[str, Encoder] = {}
 SHARDS = (
     "part int, shard int, tokens_before bigint, n_tokens bigint, doc_ids array<{0}>, doc_tokens array<bigint>, "
     "rules binary, rounds array<int>, lengths binary, symbols binary"
 )
 
 
+def _kinds() -> np.ndarray:
+    kind = np.full(256, OTHER, np.uint8)
+    kind[33:127] = MARK
+    kind[[*range(65, 91), *range(97, 123)]] = LETTER
+    kind[48:58] = DIGIT
+    kind[39] = APOSTROPHE
+    kind[9:14] = BREAK
+    kind[32] = SPACE
+    kind[128:] = WIDE
+    return kind
+
+
+def _cuts() -> np.ndarray:
+    cuts = np.zeros((8, 8), bool)
+    cuts[[LETTER, DIGIT, MARK, APOSTROPHE, WIDE], SPACE] = True
+    cuts[[LETTER, DIGIT, MARK, APOSTROPHE, WIDE], BREAK] = True
+    cuts[[LETTER, DIGIT], MARK] = cuts[[LETTER, DIGIT], APOSTROPHE] = True
+    cuts[LETTER, DIGIT] = cuts[DIGIT, LETTER] = cuts[MARK, LETTER] = cuts[MARK, DIGIT] = cuts[APOSTROPHE, DIGIT] = True
+    return cuts.ravel()
+
+
+OTHER, LETTER, DIGIT, MARK, APOSTROPHE, SPACE, BREAK, WIDE = range(8)
+KINDS, CUTS = _kinds(), _cuts()
+
+
+def piece_starts(data: np.ndarray, offsets: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Where the pieces of joined texts begin; a text marked ``whole`` is one piece.
+
+    A byte-level tokenizer never joins letters, digits and marks with each other, nor
+    with white space after them, so cutting there leaves the ids as they are. It may
+    join a space with what follows, and an apostrophe with letters.
+    """
+    kind = KINDS[data]
+    at = np.flatnonzero(CUTS[kind[:-1] << 3 | kind[1:]])
+    wide = at[kind[at] == WIDE]
+    two, three = data[np.maximum(wide - 1, 0)], data[np.maximum(wide - 2, 0)]
+    # White space beyond ASCII ends in one of these pairs of bytes, or in those of few other characters.
+    blank = ((two == 0xC2) & np.isin(data[wide], (0x85, 0xA0))) | (np.isin(three, (0xE1, 0xE2, 0xE3)) & np.isin(two, (0x9A, 0x80, 0x81)))
+    cut = np.zeros(len(data) + 1, bool)
+    cut[at + 1] = True
+    cut[wide[blank] + 1] = False
+    for text in np.flatnonzero(whole):
+        cut[offsets[text] : offsets[text + 1]] = False
+    cut[offsets] = True
+    return np.flatnonzero(cut[:-1])
+
+
 class Encoder:
-    """Encodes whole texts word by word, remembering the ids of words.
+    """Encodes whole texts piece by piece, remembering the ids of pieces.
 
-    A byte-level tokenizer never joins what a space separates, so a text may be cut
-    before its spaces. Texts with white space after a space are encoded whole.
+    Only new pieces meet the tokenizer, and no work is done for each single word.
+    Texts that hold one of the tokenizer's added tokens are encoded whole.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     @classmethod
     def of_worker(cls, path: str) -> Encoder:
         """The encoder of this Python worker, kept for the tasks that follow."""
-        kept = vars(tokenizers).setdefault("encoders_by_path", {})
-        if path not in kept:
-            kept[path] = cls(path)
-        return kept[path]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        pieces = []
-        for text in texts:
-            text = text or ""
-            pieces.append([text] if WIDE.search(text) else text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text])
-        unseen = {piece for own in pieces for piece in own if piece not in self.known}
-        again = unseen & self.older.keys()
-        self.known.update((piece, self.older[piece]) for piece in again)
-        new = list(unseen - again)
+        if path not in ENCODERS:
+            ENCODERS[path] = cls(path)
+        return ENCODERS[path]
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        unseen = [piece for piece in pieces if piece not in self.known]
+        new = [piece for piece in unseen if piece not in self.older]
+        self.known.update((piece, self.older[piece]) for piece in unseen if piece in self.older)
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, [np.array(x.ids, np.uint32).tobytes() for x in found]))
-        out = [b"".join([self.known[piece] for piece in own]) for own in pieces]
-        if len(self.known) > KNOWN_WORDS:  # words in use move back from the older half, others are forgotten
+        self.known.update(zip(new, [array("I", x.ids).tobytes() for x in found]))
+        out = [self.known[piece] for piece in pieces]
+        if len(self.known) > KNOWN_PIECES:  # pieces in use move back from the older half, others are forgotten
             self.known, self.older = {}, self.known
         return out
 
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        data, offsets = text_bytes(texts)
+        if not len(data):
+            return [b""] * len(texts)
+        whole = np.zeros(len(texts), bool)
+        for token in self.added:
+            whole |= pc.match_substring(texts, token).fill_null(False).to_numpy(zero_copy_only=False)
+        starts = piece_starts(data, offsets, whole)
+        bounds = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
+        pieces = pa.LargeStringArray.from_buffers(len(starts), bounds, pa.py_buffer(data)).dictionary_encode()
+        ids = pa.array(self._ids(pieces.dictionary.to_pylist()), pa.large_binary()).take(pieces.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[np.searchsorted(starts, offsets)]
+        joined = memoryview(ids.buffers()[2])
+        return [bytes(joined[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+
 
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[int], np.ndarray, np.ndarray]:
     """Re-Pair: returns the rules (symbol pairs), the number of rules after each round, the symbols and their places.
@@ -193,7 +251,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str) -> None:
 
         for batch in batches:
             for rows in slices(batch, "text"):
-                for name, ids in zip(rows.column("doc_id").to_pylist(), encoder.encode(rows.column("text").to_pylist())):
+                for name, ids in zip(rows.column("doc_id").to_pylist(), encoder.encode(rows.column("text"))):
                     names.append(name)
                     documents.append(ids + end)
                     held += len(ids) // 4 + 1

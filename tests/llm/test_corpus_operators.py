@@ -319,3 +319,16 @@ def test_classifier_and_pipeline(spark, none):
     assert len(kept & good) >= 0.98 * len(good) and len(kept - good) <= 4
     assert quality.good_documents(none, labels).count() == 0
     assert [f.name for f in corpus_pipeline.drop_near_copies(spark, docs, "").schema] == docs.columns
+
+
+def test_texts_encode_as_by_the_plain_tokenizer():
+    """Texts mix letters, marks and white space of many kinds, made up for the test."""
+    encoder = token_shards.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = random.Random(3)
+    parts = ["a", "B", "é", "7", "٣", " ", "  ", "\n", "\t", "'", "'s", "'ll", ",", "“", "—", "\xa0", "　", " ", "\x85", "\x00", "\x1f",
+             "<|endoftext|>", "x'", "中", "́", "²", ".", "\r\n", "…", "​", "\x7f"]
+    texts = [None, ""] + ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(8000)]
+    plain = [np.array(encoder.tokenizer.encode(t or "", add_special_tokens=False).ids, np.uint32).tobytes() for t in texts]
+    assert encoder.encode(pa.array(texts)) == plain
+    assert encoder.encode(pa.array(texts).slice(100, 50)) == plain[100:150]
+    assert encoder.encode(pa.array([None, ""], pa.string())) == [b"", b""]
