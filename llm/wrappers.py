@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import html
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,6 @@ BLOCK_BYTES = 32 << 20
 LEAST_PAGES = 5  # from which a text that stays the same counts as template
 CONSTANT = 0.8
 DEPTH = 100  # elements nested deeper count as part of the one at this depth
-LONG_LISTS = 1 << 20  # pairs of children from which they are matched in one pass
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"""
@@ -158,48 +158,67 @@ def parse(text: str) -> tuple[Element, list[tuple[Element, str]]]:
     return root, flow
 
 
-def _pairs(page: list[Element], wrapper: list[Element]) -> tuple[int, list[tuple[Element, Element]]]:
-    """The most elements that can be paired between two lists of children, keeping their order."""
-    same = 0
-    while same < min(len(page), len(wrapper)) and page[same].label == wrapper[same].label:
-        same += 1
-    if same:  # equal beginnings pair up, which keeps long runs of paragraphs cheap
-        more, rest = _pairs(page[same:], wrapper[same:])
-        return same + more, [*zip(page[:same], wrapper[:same]), *rest]
-    if not page or not wrapper:
-        return 0, []
-    if len(page) * len(wrapper) > LONG_LISTS:  # each child takes the next one that looks the same
-        places: dict[tuple, list[int]] = {}
-        for place, other in enumerate(wrapper):
-            places.setdefault(other.label, []).append(place)
-        found, after = [], 0
-        for mine in page:
-            equal = places.get(mine.label, [])
-            at = bisect_left(equal, after)
-            if at < len(equal):
-                found.append((mine, wrapper[equal[at]]))
-                after = equal[at] + 1
-        return len(found), found
-    sums = [[0] * (len(wrapper) + 1)]
-    for mine in page:
-        above, row = sums[-1], [0]
-        for j, other in enumerate(wrapper):
-            best = above[j + 1] if above[j + 1] >= row[j] else row[j]
-            if mine.label == other.label:
-                inner = _pairs(mine.children, other.children)[0] if mine.children and other.children else 0
-                best = max(best, above[j] + 1 + inner)
-            row.append(best)
-        sums.append(row)
-    i, j, found = len(page), len(wrapper), []
-    while i and j:
-        if sums[i][j] == sums[i - 1][j]:
-            i -= 1
-        elif sums[i][j] == sums[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            found.append((page[i], wrapper[j]))
-    return sums[-1][-1], found[::-1]
+def _shape(element: Element) -> tuple:
+    return element.label, tuple(map(_shape, element.children))
+
+
+class Matching:
+    """The best way to pair two lists of children, keeping their order.
+
+    A row holds the most pairs, those inside paired children included, between the
+    page's children so far and each beginning of the wrapper's. Children built alike
+    gain the same, so that is found once. Only every few rows are kept, and those
+    between them are made again when the pairs are read off, so long lists fit in memory.
+    """
+
+    def __init__(self, page: list[Element], wrapper: list[Element]):
+        same = 0
+        while same < min(len(page), len(wrapper)) and page[same].label == wrapper[same].label:
+            same += 1  # equal beginnings pair up, which keeps long runs of paragraphs cheap
+        self.equal = list(zip(page[:same], wrapper[:same]))
+        self.page, self.wrapper = page[same:], wrapper[same:]
+        self.rows, self.step = [np.zeros(len(self.wrapper) + 1, np.int32)], isqrt(len(self.page)) + 1
+        self.size = same
+        if self.page and self.wrapper:
+            kinds: dict[tuple, int] = {}
+            self.kinds = np.array([kinds.setdefault(_shape(e), len(kinds)) for e in self.wrapper])
+            self.examples = [self.wrapper[i] for i in np.unique(self.kinds, return_index=True)[1]]
+            self.shapes = list(map(_shape, self.page))
+            self.gains: dict[tuple, np.ndarray] = {}
+            row = self.rows[0]
+            for i in range(len(self.page)):
+                row = self._next(row, i)
+                if (i + 1) % self.step == 0:
+                    self.rows.append(row)
+            self.size += int(row[-1])
+
+    def _next(self, above: np.ndarray, i: int) -> np.ndarray:
+        mine, shape = self.page[i], self.shapes[i]
+        if shape not in self.gains:
+            self.gains[shape] = np.array([
+                1 + Matching(mine.children, other.children).size if mine.label == other.label else 0 for other in self.examples
+            ], np.int32)
+        row = np.zeros_like(above)
+        np.maximum.accumulate(np.maximum(above[1:], above[:-1] + self.gains[shape][self.kinds]), out=row[1:])
+        return row
+
+    def pairs(self) -> list[tuple[Element, Element]]:
+        i, j, found = len(self.page), len(self.wrapper), []
+        while i and j:
+            start = (i - 1) // self.step * self.step
+            rows = [self.rows[start // self.step]]
+            for k in range(start, i):
+                rows.append(self._next(rows[-1], k))
+            while i > start and j:
+                here, above = rows[i - start], rows[i - start - 1]
+                if here[j] == above[j]:
+                    i -= 1
+                elif here[j] == here[j - 1]:
+                    j -= 1
+                else:
+                    i, j = i - 1, j - 1
+                    found.append((self.page[i], self.wrapper[j]))
+        return self.equal + found[::-1]
 
 
 def align(page: Element, wrapper: Element) -> None:
@@ -210,7 +229,7 @@ def align(page: Element, wrapper: Element) -> None:
     wrapper.texts[page.said] += 1
     if not page.children:
         return
-    pairs = dict((id(mine), other) for mine, other in _pairs(page.children, wrapper.children)[1])
+    pairs = dict((id(mine), other) for mine, other in Matching(page.children, wrapper.children).pairs())
     place = 0
     for mine in page.children:
         other = pairs.get(id(mine))

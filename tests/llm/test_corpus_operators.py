@@ -282,6 +282,15 @@ def test_a_marked_article_stays_whole():
     assert wrappers.extract([f"<article>{r}</article>" for r in rows]) == [" ".join(map(str, range(20_000)))] * 2
 
 
+@pytest.mark.parametrize("length", [10, 1_100])
+def test_templates_are_found_in_lists_of_any_length(length):
+    """A part that stands before the list on some pages and after it on others must not keep the list from pairing."""
+    listed = "".join(f"<div>Entry {i}</div>" for i in range(length))
+    own = [f"<section>Own text of page {i}</section>" for i in range(8)]
+    pages = [part + listed if i % 2 else listed + part for i, part in enumerate(own)]
+    assert wrappers.extract(pages) == [f"Own text of page {i}" for i in range(8)]
+
+
 def test_pages_of_a_host_do_not_depend_on_where_blocks_end(spark):
     """66 invented pages without an article element: two more than a block holds."""
     rows = [(i, f"http://h.org/{i}", f"<div>Welcome</div><div><p>Words {chr(97 + i % 26) * (i + 5)}</p><p>Thanks for reading</p></div>") for i in range(66)]
