@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curate.functions.times import utc_day_text
+from curate.session import scratch_path
 from curate.sinks.tables import create_partitioned_table, replace_partitions, rows_of_days
 from curate.streaming.jobs import ensure_folder, for_each_batch
 
@@ -80,6 +81,10 @@ def track_unpaid_orders(
     ensure_folder(spark, f"{clock_path}/turn=0", CLOCK_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        # Written once: the steps below then need no task for each part of the streaming state.
+        staged = scratch_path(spark, "payment-states")
+        batch.hint("rebalance").write.parquet(staged)
+        batch = spark.read.schema(batch.schema).parquet(staged)
         changed, waiting = batch.select("order_id"), _waiting(batch)
         stored = spark.table(waiting_table).join(changed, "order_id", "left_semi").select(*waiting.columns)
         # A row on both sides is stored already and needs no write.
