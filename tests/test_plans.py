@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from curate.plans import analytics
+from curate.plans import analytics, checks
 from curate.plans.feeds import api_pages, database_silver
 from curate.sources.api import api_records
 from tests.conftest import data_dir
@@ -48,3 +48,8 @@ def test_touched_days_are_pruned_at_the_scan(spark):
     create_partitioned_table(spark.createDataFrame([(1, "2025-12-01"), (2, "2025-12-02")], "x int, order_date string"), table)
     plan = _plan(rows_of_days(spark.table(table), ["2025-12-02"]))
     assert "PartitionFilters: [isnotnull(order_date" in plan and "2025-12-02" in plan.split("PartitionFilters:")[1]
+
+
+def test_distinct_values_are_counted_for_orders_with_several_versions_only(spark):
+    plan = checks.conflicting_order_versions(spark, data_dir())._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan.split("Expand")[1]
