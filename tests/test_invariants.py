@@ -280,3 +280,18 @@ def test_compressed_copies_use_the_chosen_codecs(spark):
         assert codecs <= {"ZSTD"}
     for f in orc_files:
         assert orc.ORCFile(f).compression == "ZLIB"
+
+
+def test_partitions_replaced_from_their_own_rows_are_written_once(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from curate.sinks.tables import replace_partitions
+
+    table = f"own_rows_{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame([(1, "a"), (2, "b"), (3, None), (4, "c")], "x int, d string").write.partitionBy("d").saveAsTable(table)
+    copies, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **k: copies.append(path) or write(self, path, *a, **k))
+    moved = spark.table(table).where("d IN ('a', 'b') OR d IS NULL").selectExpr("x * 10 AS x", "nullif(d, 'b') AS d")
+    replace_partitions(spark, table, moved, ["a", "b", None], "d")
+    assert sorted(map(tuple, spark.table(table).collect())) == [(4, "c"), (10, "a"), (20, None), (30, None)]
+    assert not copies
