@@ -10,8 +10,8 @@ row of a Parquet table, which any executor can read.
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +24,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from curate.session import scratch_path, table_path
-from llm.words import mix, slices, text_bytes
+from llm.words import BASE, slices, text_bytes
 
 END = 2
 SHARD_TOKENS = 1 << 20
 SYMBOLS = 1 << 16  # symbols are stored in two bytes, or in four if a shard's ids alone need more
 LEAST_USES = 12
 ROUNDS = 8
+CELL_BITS = 19
 KNOWN_PIECES = 400_000
+SLICE_BYTES = 8 << 20
 ENCODERS: dict[str, Encoder] = {}
 SHARDS = (
     "part int, shard int, tokens_before bigint, n_tokens bigint, doc_ids array<{0}>, doc_tokens array<bigint>, "
@@ -97,8 +99,8 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.pieces, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self.recent = np.zeros(0, bool)
 
     @classmethod
     def of_worker(cls, path: str) -> Encoder:
@@ -107,15 +109,24 @@ class Encoder:
             ENCODERS[path] = cls(path)
         return ENCODERS[path]
 
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        unseen = [piece for piece in pieces if piece not in self.known]
-        new = [piece for piece in unseen if piece not in self.older]
-        self.known.update((piece, self.older[piece]) for piece in unseen if piece in self.older)
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, [array("I", x.ids).tobytes() for x in found]))
-        out = [self.known[piece] for piece in pieces]
-        if len(self.known) > KNOWN_PIECES:  # pieces in use move back from the older half, others are forgotten
-            self.known, self.older = {}, self.known
+    def _ids(self, pieces: pa.Array) -> pa.Array:
+        """Ids of distinct pieces. Known ones are found by Arrow; only new ones become Python strings."""
+        at = pc.index_in(pieces, value_set=self.pieces)
+        new = pieces.filter(at.is_null())
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int64) * 4
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(ends[-1]) // 4)
+        ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(new), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+        place = at.fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        place[place < 0] = len(self.pieces) + np.arange(len(new))
+        self.pieces, self.ids = pa.concat_arrays([self.pieces, new]), pa.concat_arrays([self.ids, ids])
+        self.recent = np.append(self.recent, np.ones(len(new), bool))
+        self.recent[place] = True
+        out = self.ids.take(pa.array(place))
+        if self.recent.sum() > KNOWN_PIECES:  # pieces not met since the last time are forgotten
+            kept = pa.array(self.recent)
+            self.pieces, self.ids = self.pieces.filter(kept), self.ids.filter(kept)
+            self.recent = np.zeros(len(self.pieces), bool)
         return out
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -129,39 +140,57 @@ class Encoder:
         starts = piece_starts(data, offsets, whole)
         bounds = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
         pieces = pa.LargeStringArray.from_buffers(len(starts), bounds, pa.py_buffer(data)).dictionary_encode()
-        ids = pa.array(self._ids(pieces.dictionary.to_pylist()), pa.large_binary()).take(pieces.indices)
+        ids = self._ids(pieces.dictionary).take(pieces.indices)
         ends = np.frombuffer(ids.buffers()[1], np.int64)[np.searchsorted(starts, offsets)]
         joined = memoryview(ids.buffers()[2])
         return [bytes(joined[a:b]) for a, b in zip(ends[:-1], ends[1:])]
 
 
-def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[int], np.ndarray, np.ndarray]:
-    """Re-Pair: returns the rules (symbol pairs), the number of rules after each round, the symbols and their places.
+def _cells(pairs: np.ndarray) -> np.ndarray:
+    """A cell of a hash table for each pair."""
+    return (pairs * BASE >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+
+def _places(chosen: np.ndarray, pairs: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Where each pair stands in the sorted array ``chosen``; for a pair that is not in it, any place."""
+    own, order = _cells(chosen), np.arange(len(chosen))
+    table = np.zeros(1 << CELL_BITS, np.int32)
+    table[own] = order
+    table[own[table[own] != order]] = len(chosen)  # a cell of several pairs: these are searched for
+    at = table[cells]
+    shared = np.flatnonzero(at == len(chosen))
+    at[shared] = np.minimum(np.searchsorted(chosen, pairs[shared]), len(chosen) - 1)
+    return at
+
+
+def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[int], np.ndarray]:
+    """Re-Pair: returns the rules (symbol pairs), the number of rules after each round and the symbols.
 
     ``ends`` marks the last id of each document; no rule crosses it. In a round every
     pair in frequent use gets a symbol, and its uses are replaced from left to right.
     """
-    symbols, place = ids.astype(np.uint32), np.arange(len(ids))
+    symbols = ids.astype(np.uint32)
     first = int(ids.max(initial=0)) + 1
     rules, rounds = [np.zeros((0, 2), np.uint32)], []
     for _ in range(ROUNDS):
+        wide = symbols.astype(np.uint64)
         inner = np.flatnonzero(~ends[:-1])
-        pair = symbols[inner].astype(np.uint64) << np.uint64(32) | symbols[inner + 1]
-        cell = (mix(pair) >> np.uint64(42)).astype(np.int64)
-        often = np.bincount(cell, minlength=1 << 22)[cell] >= LEAST_USES
-        inner, pair = inner[often], pair[often]
+        pair = (wide[:-1] << np.uint64(32) | wide[1:])[inner]
+        cell = _cells(pair)
+        often = np.flatnonzero((np.bincount(cell, minlength=1 << CELL_BITS) >= LEAST_USES)[cell])
+        inner, pair, cell = inner[often], pair[often], cell[often]
         chosen, uses = np.unique(pair, return_counts=True)
         most = (SYMBOLS - first if first <= SYMBOLS else SYMBOLS) - sum(map(len, rules))
         good = np.argsort(-uses, kind="stable")[: max(0, most)]
         chosen = np.sort(chosen[good[uses[good] >= LEAST_USES]])
         if not len(chosen):
             break
-        at = np.minimum(np.searchsorted(chosen, pair), len(chosen) - 1)
-        hit = chosen[at] == pair
+        at = _places(chosen, pair, cell)
+        hit = np.flatnonzero(chosen[at] == pair)
         inner, at = inner[hit], at[hit]
         start = np.append(True, inner[1:] != inner[:-1] + 1)[: len(inner)]
         run = np.maximum.accumulate(np.where(start, inner, 0))
-        free = (inner - run) % 2 == 0  # of overlapping uses every other one
+        free = np.flatnonzero((inner - run) % 2 == 0)  # of overlapping uses every other one
         inner, at = inner[free], at[free]
         symbols[inner] = (first + sum(map(len, rules)) + at).astype(np.uint32)
         rules.append(np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
@@ -169,8 +198,8 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[int],
         stay = np.ones(len(symbols), bool)
         stay[inner + 1] = False
         ends[inner] |= ends[inner + 1]
-        symbols, place, ends = symbols[stay], place[stay], ends[stay]
-    return np.concatenate(rules), rounds, symbols, place
+        symbols, ends = symbols[stay], ends[stay]
+    return np.concatenate(rules), rounds, symbols
 
 
 def _width(first: int) -> type:
@@ -215,7 +244,7 @@ def pack(documents: list[bytes]) -> dict:
     ids = np.frombuffer(b"".join(documents), np.uint32)
     ends = np.zeros(len(ids), bool)
     ends[np.cumsum([len(d) // 4 for d in documents]) - 1] = True
-    rules, rounds, symbols, _ = compress(ids, ends)
+    rules, rounds, symbols = compress(ids, ends)
     first = int(ids.max(initial=0)) + 1
     lengths = np.ones(first + len(rules), np.uint32)
     for begin, end in zip([0, *rounds], rounds):
@@ -250,7 +279,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str) -> None:
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", SLICE_BYTES):
                 for name, ids in zip(rows.column("doc_id").to_pylist(), encoder.encode(rows.column("text"))):
                     names.append(name)
                     documents.append(ids + end)

@@ -330,6 +330,23 @@ def test_classifier_and_pipeline(spark, none):
     assert [f.name for f in corpus_pipeline.drop_near_copies(spark, docs, "").schema] == docs.columns
 
 
+def test_encoder_keeps_few_pieces_and_right_ids(monkeypatch):
+    monkeypatch.setattr(token_shards, "KNOWN_PIECES", 50)
+    encoder = token_shards.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for start in [*range(0, 300, 20), 0, 40]:
+        texts = [f"word{i} {i * i}," for i in range(start, start + 40)]
+        plain = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, np.uint32).tobytes() for t in texts]
+        assert encoder.encode(pa.array(texts)) == plain
+        assert len(encoder.pieces) < 250
+
+
+def test_pairs_that_share_a_cell_are_all_replaced(monkeypatch):
+    ids = np.random.default_rng(5).integers(0, 12, 20_000, dtype=np.uint32)
+    wanted = token_shards.pack([ids.tobytes()])
+    monkeypatch.setattr(token_shards, "CELL_BITS", 3)
+    assert token_shards.pack([ids.tobytes()]) == wanted
+
+
 def test_texts_encode_as_by_the_plain_tokenizer():
     """Texts mix letters, marks and white space of many kinds, made up for the test."""
     encoder = token_shards.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
