@@ -9,9 +9,9 @@ row of a Parquet table, which any executor can read.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,10 @@ CELL_BITS = 19
 KNOWN_PIECES = 400_000
 SLICE_BYTES = 8 << 20
 ENCODERS: dict[str, Encoder] = {}
+# A word of Latin letters is never split before byte-pair merging. Byte-level models name these bytes by other characters.
+LATIN_WORD = "^ ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+$"
+BYTE_NAMES = np.arange(256, dtype="<u2")
+BYTE_NAMES[[*range(10), *range(11, 33), *range(127, 161), 173]] = [*range(256, 266), *range(267, 324)]
 SHARDS = (
     "part int, shard int, tokens_before bigint, n_tokens bigint, doc_ids array<{0}>, doc_tokens array<bigint>, "
     "rules binary, rounds array<int>, lengths binary, symbols binary"
@@ -101,6 +105,11 @@ class Encoder:
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.pieces, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
         self.recent = np.zeros(0, bool)
+        rest = json.loads(self.tokenizer.to_str())
+        split = {key: (rest["pre_tokenizer"] or {}).get(key) for key in ("type", "add_prefix_space", "use_regex")}
+        steps = any(rest[key] for key in ("normalizer", "post_processor", "truncation", "padding"))
+        latin = pc.match_substring_regex(pa.array(self.added, pa.string()), LATIN_WORD)
+        self.byte_level = split == {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True} and not steps and not any(latin.to_pylist())
 
     @classmethod
     def of_worker(cls, path: str) -> Encoder:
@@ -109,17 +118,31 @@ class Encoder:
             ENCODERS[path] = cls(path)
         return ENCODERS[path]
 
+    def _encode_new(self, pieces: pa.Array) -> pa.Array:
+        """Ids of pieces by the tokenizer; plain words go straight to its model, which saves half the time."""
+        plain = pc.match_substring_regex(pieces, LATIN_WORD) if self.byte_level else pa.array(np.zeros(len(pieces), bool))
+        data = np.frombuffer("\n".join(pieces.filter(plain).to_pylist()).encode(), np.uint8)
+        words = BYTE_NAMES[data].tobytes().decode("utf-16-le").split("\n") if len(data) else []
+        tokenize, ids, sizes = self.tokenizer.model.tokenize, [], [0]
+        for word in words:
+            found = tokenize(word)
+            ids += [token.id for token in found]
+            sizes.append(len(found))
+        for found in self.tokenizer.encode_batch_fast(pieces.filter(pc.invert(plain)).to_pylist(), add_special_tokens=False):
+            ids += found.ids
+            sizes.append(len(found))
+        ends, ids = np.cumsum(sizes, dtype=np.int64) * 4, np.array(ids, np.uint32)
+        ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(pieces), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+        order = np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")
+        return ids.take(pa.array(np.argsort(order)))
+
     def _ids(self, pieces: pa.Array) -> pa.Array:
         """Ids of distinct pieces. Known ones are found by Arrow; only new ones become Python strings."""
         at = pc.index_in(pieces, value_set=self.pieces)
         new = pieces.filter(at.is_null())
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int64) * 4
-        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(ends[-1]) // 4)
-        ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(new), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
         place = at.fill_null(-1).to_numpy(zero_copy_only=False).copy()
         place[place < 0] = len(self.pieces) + np.arange(len(new))
-        self.pieces, self.ids = pa.concat_arrays([self.pieces, new]), pa.concat_arrays([self.ids, ids])
+        self.pieces, self.ids = pa.concat_arrays([self.pieces, new]), pa.concat_arrays([self.ids, self._encode_new(new)])
         self.recent = np.append(self.recent, np.ones(len(new), bool))
         self.recent[place] = True
         out = self.ids.take(pa.array(place))

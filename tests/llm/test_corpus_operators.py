@@ -340,6 +340,17 @@ def test_encoder_keeps_few_pieces_and_right_ids(monkeypatch):
         assert len(encoder.pieces) < 250
 
 
+def test_latin_words_encode_as_by_the_plain_tokenizer():
+    """Words of random letters, made up for the test."""
+    encoder = token_shards.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    letters = [chr(i) for i in [*range(65, 91), *range(97, 123), *range(0xC0, 0x250)]]
+    rng = random.Random(8)
+    texts = ["", *(rng.choice(["", " ", "\n", "x "]) + "".join(rng.choices(letters, k=rng.randrange(1, 12))) for _ in range(4000)), *letters]
+    assert encoder.byte_level
+    for text, ids in zip(texts, encoder.encode(pa.array(texts))):
+        assert np.frombuffer(ids, np.uint32).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_pairs_that_share_a_cell_are_all_replaced(monkeypatch):
     ids = np.random.default_rng(5).integers(0, 12, 20_000, dtype=np.uint32)
     wanted = token_shards.pack([ids.tobytes()])
